@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import baskets as F_
 from cartwheel.operators.catalog import eligible_goods, sold_out_listings
+from cartwheel.plans.catalogue import BANDS_SQL, SELLABLE_SQL, SOLD_OUT_LISTINGS_SQL, uuid3_sql
 from cartwheel.plans.defaults import BASKET_END, BASKET_START, RUN_TIME
 from cartwheel.session import work_dir
 from cartwheel.sources.serving import ServingTable
@@ -82,3 +83,80 @@ def run_also_bought_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "also_bought")
     also_bought_refresh(spark, tables_dir, root)
     return also_bought_refresh(spark, tables_dir, root)
+
+
+# --- DuckDB statements of the same results, over the tables as views ----------
+
+ORDER_BASKETS_SQL = """
+SELECT DISTINCT a.item_id AS order_id, g.product_id, a.dt
+FROM actions a JOIN order_lines l ON l.order_id = a.item_id JOIN goods g ON g.goods_id = l.goods_id
+WHERE a.action_type = 0
+"""
+
+_RANGE_BASKETS = f"""SELECT DISTINCT order_id, product_id FROM ({ORDER_BASKETS_SQL}) ob
+WHERE dt >= DATE '2026-04-01' AND dt <= DATE '2026-07-29'"""
+
+ITEM_FREQUENCIES_SQL = f"""
+WITH b AS ({_RANGE_BASKETS})
+SELECT product_id, COUNT(*) AS n_a, (SELECT COUNT(DISTINCT order_id) FROM b) AS n FROM b GROUP BY product_id
+"""
+
+PAIR_COUNTS_SQL = f"""
+WITH b AS ({_RANGE_BASKETS})
+SELECT x.product_id AS a, y.product_id AS b, COUNT(*) AS n_ab
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2
+"""
+
+_PAIRS = f"""SELECT p.a, p.b, CAST(p.n_ab AS DOUBLE) AS n_ab, CAST(fa.n AS DOUBLE) AS n,
+  CAST(fa.n_a AS DOUBLE) AS n_a, CAST(fb.n_a AS DOUBLE) AS n_b
+FROM ({PAIR_COUNTS_SQL}) p JOIN ({ITEM_FREQUENCIES_SQL}) fa ON fa.product_id = p.a
+JOIN ({ITEM_FREQUENCIES_SQL}) fb ON fb.product_id = p.b"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH p AS ({_PAIRS}),
+d AS (SELECT a AS product_id, b AS other_product_id, n_ab, n, n_a AS n_x, n_b AS n_y FROM p
+      UNION ALL SELECT b, a, n_ab, n, n_b, n_a FROM p)
+SELECT product_id, other_product_id, n_ab / n AS support, n_ab / n_x AS confidence, n_ab * n / n_x / n_y AS lift FROM d
+"""
+
+PAIR_AFFINITIES_SQL = f"""
+WITH p AS ({_PAIRS})
+SELECT a, b, (n_a + n_b - n_ab) * n / n_a / n_b AS union_lift, n_ab / sqrt(n_a + n_b - n_ab) AS damped_overlap FROM p
+"""
+
+TOP_RULES_SQL = f"""
+WITH r AS (SELECT * FROM ({ASSOCIATION_RULES_SQL}) x WHERE lift > 1),
+o AS (SELECT *, row_number() OVER (ORDER BY support DESC, product_id, other_product_id) AS pos FROM r)
+SELECT product_id, other_product_id, support, confidence, lift FROM o
+WHERE pos <= floor((SELECT COUNT(*) FROM r) * 0.1)
+"""
+
+_LISTINGS = f"""SELECT DISTINCT s.product_id, s.goods_code, p.platform_type
+FROM ({SELLABLE_SQL}) s JOIN platforms p ON p.platform_id = s.platform_id
+WHERE s.goods_code IS NOT NULL AND p.platform_type IS NOT NULL"""
+
+GOODS_RULES_SQL = f"""
+WITH l AS ({_LISTINGS})
+SELECT DISTINCT la.goods_code, lb.goods_code AS other_code, la.platform_type, r.support, r.confidence, r.lift
+FROM ({ASSOCIATION_RULES_SQL}) r JOIN l la ON la.product_id = r.product_id
+JOIN l lb ON lb.product_id = r.other_product_id AND lb.platform_type = la.platform_type
+"""
+
+ALSO_BOUGHT_LISTS_SQL = f"""
+WITH so AS ({SOLD_OUT_LISTINGS_SQL}),
+r AS (SELECT * FROM ({GOODS_RULES_SQL}) g
+      WHERE {BANDS_SQL.format(t='platform_type')} IS NOT NULL AND NOT contains(CAST(platform_type AS VARCHAR), '0')
+        AND lift >= 1
+        AND NOT EXISTS (SELECT 1 FROM so WHERE so.goods_code = g.goods_code AND so.platform_type = g.platform_type)
+        AND NOT EXISTS (SELECT 1 FROM so WHERE so.goods_code = g.other_code AND so.platform_type = g.platform_type)),
+k AS (SELECT *, row_number() OVER (PARTITION BY goods_code, platform_type ORDER BY confidence DESC, other_code) AS pos,
+             COUNT(*) OVER (PARTITION BY goods_code, platform_type) AS n FROM r),
+t AS (SELECT * FROM k WHERE pos <= n - floor(n * 0.8)),
+txt AS (SELECT *, regexp_replace(regexp_replace(CAST(CAST(support AS DECIMAL(38, 18)) AS VARCHAR), '0+$', ''), '\\.$', '.0') AS s_txt FROM t)
+SELECT {uuid3_sql("goods_code || '@' || CAST(platform_type AS VARCHAR) || '@0'")} AS id, platform_type, goods_code,
+  string_agg(other_code || ':' || s_txt, ',' ORDER BY support DESC, other_code) AS goods_codes,
+  0 AS action_type, CAST(1785000000000 AS BIGINT) AS create_time
+FROM txt GROUP BY goods_code, platform_type
+"""
+
+ALSO_BOUGHT_REFRESH_SQL = ALSO_BOUGHT_LISTS_SQL

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import catalog as C
 from cartwheel.operators import reports as R
-from cartwheel.plans.behaviour import interactions
+from cartwheel.plans.behaviour import TYPED_GOODS_SQL, interactions
 from cartwheel.plans.defaults import AS_OF, POPULARITY_START, RUN_TIME
+from cartwheel.plans.reports import PRODUCT_POPULARITY_SQL
 from cartwheel.sources.tables import Tables
 
 
@@ -55,3 +56,75 @@ def run_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = C.goods_catalog(t.goods, t.products, t.platforms, RUN_TIME).select(
         "platform_type", "goods_code", "product_type").distinct()
     return C.row_ids(keys, ["platform_type", "goods_code", "product_type"], RUN_TIME)
+
+
+# --- DuckDB statements of the same results, over the tables as views ----------
+
+BANDS_SQL = "CASE WHEN {t} BETWEEN 11 AND 14 THEN 'unit1' WHEN {t} BETWEEN 21 AND 24 THEN 'unit2' WHEN {t} BETWEEN 31 AND 34 THEN 'unit3' END"
+
+SELLABLE_SQL = f"""
+SELECT * FROM ({TYPED_GOODS_SQL}) tg
+WHERE is_gift = 0 AND is_test = 0 AND marketable = 1 AND sale_type = 0 AND price <> 0
+"""
+
+ELIGIBLE_GOODS_SQL = SELLABLE_SQL
+
+PLATFORM_BUSINESS_UNITS_SQL = f"""
+SELECT platform_id, platform_type, name, {BANDS_SQL.format(t='platform_type')} AS business_unit,
+       contains(CAST(platform_type AS VARCHAR), '0') AS is_placeholder
+FROM platforms
+"""
+
+SOLD_OUT_LISTINGS_SQL = """
+SELECT DISTINCT goods_code, t AS platform_type FROM (
+  SELECT goods_code, unnest(CASE business_unit WHEN 'unit1' THEN [11, 12, 13, 14] WHEN 'unit2' THEN [21, 22, 23, 24]
+                                            WHEN 'unit3' THEN [31, 32, 33, 34] END) AS t
+  FROM stock WHERE units_left = 0)
+"""
+
+IN_STOCK_LISTINGS_SQL = f"""
+SELECT s.goods_id, s.product_id, s.platform_id, p.platform_type, s.goods_code
+FROM ({SELLABLE_SQL}) s JOIN platforms p ON p.platform_id = s.platform_id
+WHERE s.goods_code IS NOT NULL AND {BANDS_SQL.format(t='p.platform_type')} IS NOT NULL
+  AND NOT contains(CAST(p.platform_type AS VARCHAR), '0')
+  AND NOT EXISTS (SELECT 1 FROM ({SOLD_OUT_LISTINGS_SQL}) so WHERE so.goods_code = s.goods_code AND so.platform_type = p.platform_type)
+"""
+
+RESOLVE_IDENTITY_SQL = r"""
+SELECT DISTINCT user_id,
+  CASE WHEN regexp_matches(coalesce(account_id, ''), '\S') THEN account_id ELSE '' END AS account_id,
+  CASE WHEN regexp_matches(coalesce(account_id, ''), '\S') THEN ''
+       WHEN regexp_matches(coalesce(device_id, ''), '\S') THEN device_id ELSE '' END AS device_id
+FROM users
+"""
+
+
+def uuid3_sql(key: str) -> str:
+    """DuckDB text of the no-namespace version-3 UUID of ``key``."""
+    h = f"md5({key})"
+    variant = f"lower(printf('%x', 8 + (('0x' || substr({h}, 17, 1))::INTEGER % 4)))"
+    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-3' || substr({h}, 14, 3) || '-' || "
+            f"{variant} || substr({h}, 18, 3) || '-' || substr({h}, 21, 12))")
+
+
+POPULAR_GOODS_SQL = f"""
+WITH pop AS ({PRODUCT_POPULARITY_SQL}),
+r AS (SELECT DISTINCT l.platform_type, pr.product_type, l.goods_code, pop.score
+      FROM pop JOIN ({IN_STOCK_LISTINGS_SQL}) l ON l.product_id = pop.product_id
+      JOIN products pr ON pr.product_id = pop.product_id
+      WHERE l.platform_type IS NOT NULL AND l.goods_code IS NOT NULL AND pr.product_type IS NOT NULL)
+SELECT {uuid3_sql("CAST(platform_type AS VARCHAR) || '@' || goods_code || '@' || CAST(product_type AS VARCHAR)")} AS id,
+       platform_type, product_type, goods_code, score, CAST(1785000000000 AS BIGINT) AS create_time
+FROM r
+"""
+
+GOODS_CATALOG_SQL = f"""
+WITH r AS (SELECT DISTINCT p.platform_type, g.goods_code, pr.product_type
+           FROM ({TYPED_GOODS_SQL}) g JOIN platforms p ON p.platform_id = g.platform_id
+           JOIN products pr ON pr.product_id = g.product_id
+           WHERE g.is_gift = 0 AND g.is_test = 0 AND g.marketable = 1
+             AND p.platform_type IS NOT NULL AND g.goods_code IS NOT NULL AND pr.product_type IS NOT NULL)
+SELECT {uuid3_sql("CAST(platform_type AS VARCHAR) || '-' || goods_code || '-' || CAST(product_type AS VARCHAR)")} AS id,
+       platform_type, goods_code, product_type, CAST(1785000000000 AS BIGINT) AS create_time
+FROM r
+"""

@@ -52,3 +52,55 @@ def stay_point_mining(spark: SparkSession, tables_dir: str, root: str) -> DataFr
 
 def run_stay_point_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stay_point_mining(spark, tables_dir, work_dir(spark, "stay_points"))
+
+
+# --- DuckDB statements of the same results, over the tables as views ----------
+
+TOWER_LOCATIONS_SQL = r"""
+WITH f AS (SELECT string_split(line, ',') AS f FROM towers),
+p AS (SELECT f[2] || '_' || f[3] AS cell_id,
+        CASE WHEN regexp_matches(f[17], '^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$') THEN TRY_CAST(trim(f[17]) AS DOUBLE) END AS lat,
+        CASE WHEN regexp_matches(f[18], '^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$') THEN TRY_CAST(trim(f[18]) AS DOUBLE) END AS lng
+      FROM f WHERE len(f) > 18)
+SELECT cell_id, arg_max(lat, (lat, lng)) AS lat, arg_max(lng, (lat, lng)) AS lng
+FROM p WHERE lat IS NOT NULL AND lng IS NOT NULL GROUP BY cell_id
+"""
+
+TRAJECTORIES_SQL = f"""
+WITH t AS ({TOWER_LOCATIONS_SQL}),
+p AS (SELECT x.user_id, x.ts, x.cell_id, t.lat, t.lng FROM pings x LEFT JOIN t ON t.cell_id = x.cell_id
+      WHERE x.user_id <> '2' AND x.cell_id IS NOT NULL AND x.cell_id <> ''),
+ok AS (SELECT user_id FROM p GROUP BY user_id HAVING COUNT(*) >= 2 AND COUNT(*) = COUNT(lat))
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY ts, cell_id) AS INTEGER) AS seq, ts, cell_id, lat, lng
+FROM p WHERE user_id IN (SELECT user_id FROM ok)
+"""
+
+HOP_DISTANCES_SQL = f"""
+WITH t AS ({TRAJECTORIES_SQL}),
+h AS (SELECT *, lag(lat) OVER (PARTITION BY user_id ORDER BY seq) AS plat,
+             lag(lng) OVER (PARTITION BY user_id ORDER BY seq) AS plng FROM t),
+d AS (SELECT *, pow(sin(radians(lat - plat) / 2), 2) + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lng - plng) / 2), 2) AS a FROM h)
+SELECT user_id, seq, ts, lat, lng,
+  CAST(CASE WHEN plat IS NULL THEN 0 ELSE round(2 * 6371.0 * atan2(sqrt(a), sqrt(1 - a))) END AS BIGINT) AS km
+FROM d
+"""
+
+STATIONARY_USERS_SQL = f"""
+SELECT user_id, COUNT(*) AS n_points, COUNT(*) FILTER (WHERE km < 1) AS n_still
+FROM ({HOP_DISTANCES_SQL}) h GROUP BY user_id
+HAVING 100 * COUNT(*) FILTER (WHERE km < 1) >= 80 * COUNT(*)
+"""
+
+STAY_POINTS_SQL = f"""
+WITH h AS ({HOP_DISTANCES_SQL}),
+s AS (SELECT DISTINCT user_id, lat, lng FROM h WHERE km < 1
+      AND user_id IN (SELECT user_id FROM ({STATIONARY_USERS_SQL}) su))
+SELECT * FROM s WHERE user_id IN (SELECT user_id FROM s GROUP BY user_id HAVING COUNT(*) >= 2)
+"""
+
+STAY_POINT_MINING_SQL = STAY_POINTS_SQL
+
+PING_COUNTS_SQL = """
+SELECT user_id, COUNT(*) AS n, CAST(row_number() OVER (ORDER BY COUNT(*) DESC, user_id) AS INTEGER) AS rank
+FROM pings GROUP BY user_id
+"""

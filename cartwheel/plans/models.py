@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import behaviour as B
 from cartwheel.operators import factorization as E
-from cartwheel.plans.behaviour import daily
+from cartwheel.plans.behaviour import DECAYED_RATINGS_SQL, daily
 from cartwheel.plans.defaults import AS_OF, RATING_DAYS, SEED
 from cartwheel.session import work_dir
 from cartwheel.sources.tables import Tables
@@ -78,3 +78,20 @@ def offline_evaluation(spark: SparkSession, ratings: DataFrame, seed: int = SEED
     schema = ("n_ratings bigint, n_users bigint, n_products bigint, best_rank int, best_reg double, "
               "best_iterations int, test_rmse double, baseline_rmse double, improvement_pct double")
     return spark.createDataFrame([row], schema)
+
+
+# --- DuckDB statements of the same results, over the tables as views ----------
+
+INDEX_IDS_SQL = f"""
+WITH r AS ({DECAYED_RATINGS_SQL})
+SELECT 'user' AS kind, user_id AS id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS INTEGER) AS idx
+FROM (SELECT DISTINCT user_id FROM r WHERE score IS NOT NULL)
+UNION ALL
+SELECT 'product', product_id, CAST(row_number() OVER (ORDER BY product_id) - 1 AS INTEGER)
+FROM (SELECT DISTINCT product_id FROM r WHERE score IS NOT NULL)
+"""
+
+RATING_STATS_SQL = """
+SELECT COUNT(*) AS n_ratings, COUNT(DISTINCT user_id) AS n_users, COUNT(DISTINCT product_id) AS n_products
+FROM ratings WHERE score > 0
+"""

@@ -18,7 +18,8 @@ from cartwheel.operators import catalog as C
 from cartwheel.operators import factorization as E
 from cartwheel.operators import reports as R
 from cartwheel.operators.recommend import filter_audit, user_recommendation_lists
-from cartwheel.plans.behaviour import daily
+from cartwheel.plans.behaviour import DECAYED_RATINGS_SQL, PURCHASED_PRODUCTS_SQL, daily
+from cartwheel.plans.catalogue import BANDS_SQL, SELLABLE_SQL, SOLD_OUT_LISTINGS_SQL
 from cartwheel.plans.defaults import AS_OF, LIST_LENGTH, RATING_DAYS, RUN_TIME, SEED
 from cartwheel.plans.models import behaviour_ratings
 from cartwheel.session import work_dir
@@ -26,8 +27,15 @@ from cartwheel.sources.serving import ServingTable
 from cartwheel.sources.store import partition_overwrite, table_overwrite
 from cartwheel.sources.tables import Tables
 
-LIST_PREFERENCE = [F.col("account_id").desc(), F.col("device_id").desc(), F.col("goods_codes").desc()]
-CATALOG_PREFERENCE = [F.col("goods_code").desc()]
+
+
+def list_preference():
+    """Which of two lists sharing a row id is kept (the id omits the identity kind)."""
+    return [F.col("account_id").desc(), F.col("device_id").desc(), F.col("goods_codes").desc()]
+
+
+def catalog_preference():
+    return [F.col("goods_code").desc()]
 
 
 def _popularity_start(as_of: dt.date, days: int) -> dt.date:
@@ -60,7 +68,7 @@ def publish_catalog(spark: SparkSession, tables_dir: str, root: str, run_time: i
     """Publish the goods catalogue by merge and expiry."""
     t = Tables(spark, tables_dir)
     rows = C.goods_catalog(goods if goods is not None else t.goods, t.products, t.platforms, run_time, with_business)
-    return ServingTable(spark, f"{root}/serving/goods").publish(rows, run_time, prefer=CATALOG_PREFERENCE)
+    return ServingTable(spark, f"{root}/serving/goods").publish(rows, run_time, prefer=catalog_preference())
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, as_of=AS_OF, run_time: int = RUN_TIME,
@@ -85,7 +93,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, as_of=AS_OF
 
     lists = personal_lists(t, ratings, purchased, run_time, k, store=f"{root}/model")
     published = {
-        "user_lists": ServingTable(spark, f"{root}/serving/user_lists").publish(lists, run_time, prefer=LIST_PREFERENCE),
+        "user_lists": ServingTable(spark, f"{root}/serving/user_lists").publish(lists, run_time, prefer=list_preference()),
     }
     popularity = R.product_popularity(stored, _popularity_start(as_of, days), as_of)
     top = C.popular_goods(popularity, C.in_stock_listings(t.goods, t.platforms, t.stock), t.products, run_time)
@@ -107,7 +115,7 @@ def run_user_recommendation_lists(spark: SparkSession, tables_dir: str) -> DataF
     lists = personal_lists(t, ratings, purchased, RUN_TIME, LIST_LENGTH, store=f"{root}/model")
     table_overwrite(lists, f"{root}/lists")
     lists = spark.read.parquet(f"{root}/lists")
-    ServingTable(spark, f"{root}/serving").publish(lists, RUN_TIME, prefer=LIST_PREFERENCE)
+    ServingTable(spark, f"{root}/serving").publish(lists, RUN_TIME, prefer=list_preference())
     return lists
 
 
@@ -125,3 +133,25 @@ def run_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     purchased = B.purchased_products(t.actions, t.order_lines, t.goods)
     return filter_audit(ratings.select("user_id"), ratings.select("product_id"), purchased,
                         C.eligible_goods(t.goods, "sellable"), t.platforms, t.users, t.stock)
+
+
+# --- DuckDB statement of the audit, enumerating the candidates ----------------
+
+FILTER_AUDIT_SQL = f"""
+WITH r AS (SELECT * FROM ({DECAYED_RATINGS_SQL}) x WHERE score IS NOT NULL),
+ru AS (SELECT DISTINCT user_id FROM r), rp AS (SELECT DISTINCT product_id FROM r),
+pp AS ({PURCHASED_PRODUCTS_SQL}),
+so AS ({SOLD_OUT_LISTINGS_SQL}),
+c AS (SELECT ru.user_id, s.goods_code, p.platform_type
+      FROM ru CROSS JOIN rp JOIN ({SELLABLE_SQL}) s ON s.product_id = rp.product_id
+      JOIN platforms p ON p.platform_id = s.platform_id
+      WHERE p.platform_type IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM pp WHERE pp.user_id = ru.user_id AND pp.product_id = rp.product_id)),
+cu AS (SELECT c.*, u.account_id, u.device_id,
+         ({BANDS_SQL.format(t='c.platform_type')} IS NULL OR contains(CAST(c.platform_type AS VARCHAR), '0')) AS ph,
+         EXISTS (SELECT 1 FROM so WHERE so.goods_code = c.goods_code AND so.platform_type = c.platform_type) AS sold
+       FROM c JOIN users u ON u.user_id = c.user_id)
+SELECT COUNT(account_id) AS n_account, COUNT(device_id) AS n_device,
+       COUNT(*) FILTER (WHERE ph) AS n_placeholder, COUNT(*) FILTER (WHERE NOT ph AND sold) AS n_sold_out
+FROM cu
+"""

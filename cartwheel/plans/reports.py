@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import reports as R
-from cartwheel.plans.behaviour import interactions
+from cartwheel.plans.behaviour import SCORED_INTERACTIONS_SQL, interactions
 from cartwheel.plans.defaults import AS_OF, POPULARITY_START, REPORT_END, REPORT_START
 from cartwheel.sources.tables import Tables
 
@@ -28,3 +28,45 @@ def run_category_views_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return R.category_views_sales(t.actions, t.order_lines, t.goods, t.products, t.platforms,
                                   REPORT_START, REPORT_END)
+
+
+# --- DuckDB statements of the same results, over the tables as views ----------
+
+PRODUCT_POPULARITY_SQL = f"""
+SELECT product_id, CAST(SUM(score) AS BIGINT) AS score FROM ({SCORED_INTERACTIONS_SQL}) si
+WHERE dt >= DATE '2026-04-30' AND dt <= DATE '2026-07-29' GROUP BY product_id
+"""
+
+_CLICKS = "SELECT item_id AS c_goods, COUNT(*) AS clicks FROM {src} WHERE action_type = 1 GROUP BY item_id"
+_BUYS = ("SELECT l.goods_id AS b_goods, COUNT(*) AS buys FROM {src} x LEFT JOIN order_lines l ON l.order_id = x.item_id "
+         "WHERE x.action_type = 0 GROUP BY l.goods_id")
+
+GOODS_CLICKS_BUYS_SQL = f"""
+WITH c AS ({_CLICKS.format(src='actions')}), b AS ({_BUYS.format(src='actions')})
+SELECT COALESCE(c_goods, b_goods) AS goods_id, COALESCE(clicks, 0) AS clicks, COALESCE(buys, 0) AS buys
+FROM c FULL OUTER JOIN b ON c_goods = b_goods
+"""
+
+_FUNNEL_WINDOW = ("(SELECT * FROM actions WHERE ts > TIMESTAMPTZ '2026-07-01 00:00:00+00' "
+                  "AND ts < TIMESTAMPTZ '2026-07-29 00:00:00+00')")
+
+GOODS_FUNNEL_SQL = f"""
+WITH c AS ({_CLICKS.format(src=_FUNNEL_WINDOW)}), b AS ({_BUYS.format(src=_FUNNEL_WINDOW)})
+SELECT c_goods AS goods_id, g.platform_id, p.business, p.product_type, clicks, buys
+FROM c JOIN b ON c_goods = b_goods
+LEFT JOIN goods g ON g.goods_id = c_goods LEFT JOIN products p ON p.product_id = g.product_id
+"""
+
+CATEGORY_VIEWS_SALES_SQL = """
+WITH w AS (SELECT a.*, pl.platform_type FROM actions a LEFT JOIN platforms pl ON pl.platform_id = a.platform_id
+           WHERE a.ts >= TIMESTAMPTZ '2026-07-01 00:00:00+00' AND a.ts <= TIMESTAMPTZ '2026-07-29 00:00:00+00'),
+gt AS (SELECT g.goods_id, p.product_type FROM goods g LEFT JOIN products p ON p.product_id = g.product_id),
+v AS (SELECT w.platform_type AS v_pt, gt.product_type AS v_ty, COUNT(*) AS views
+      FROM w LEFT JOIN gt ON gt.goods_id = w.item_id WHERE w.action_type = 1 GROUP BY 1, 2),
+s AS (SELECT w.platform_type AS s_pt, gt.product_type AS s_ty, COUNT(*) AS sales
+      FROM w LEFT JOIN order_lines l ON l.order_id = w.item_id LEFT JOIN gt ON gt.goods_id = l.goods_id
+      WHERE w.action_type = 0 GROUP BY 1, 2)
+SELECT COALESCE(v_pt, s_pt) AS platform_type, COALESCE(v_ty, s_ty) AS product_type,
+       COALESCE(views, 0) AS views, COALESCE(sales, 0) AS sales
+FROM v FULL OUTER JOIN s ON v_pt = s_pt AND v_ty = s_ty
+"""
