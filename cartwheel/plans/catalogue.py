@@ -9,7 +9,7 @@ from cartwheel.operators import catalog as C
 from cartwheel.operators import reports as R
 from cartwheel.plans.behaviour import TYPED_GOODS_SQL, interactions
 from cartwheel.plans.defaults import AS_OF, POPULARITY_START, RUN_TIME
-from cartwheel.plans.reports import PRODUCT_POPULARITY_SQL
+from cartwheel.plans.reports import product_popularity_sql
 from cartwheel.sources.tables import Tables
 
 
@@ -107,24 +107,33 @@ def uuid3_sql(key: str) -> str:
             f"{variant} || substr({h}, 18, 3) || '-' || substr({h}, 21, 12))")
 
 
-POPULAR_GOODS_SQL = f"""
-WITH pop AS ({PRODUCT_POPULARITY_SQL}),
+def popular_goods_sql(start: str, end: str, run_time: int) -> str:
+    return f"""
+WITH pop AS ({product_popularity_sql(start, end)}),
 r AS (SELECT DISTINCT l.platform_type, pr.product_type, l.goods_code, pop.score
       FROM pop JOIN ({IN_STOCK_LISTINGS_SQL}) l ON l.product_id = pop.product_id
       JOIN products pr ON pr.product_id = pop.product_id
       WHERE l.platform_type IS NOT NULL AND l.goods_code IS NOT NULL AND pr.product_type IS NOT NULL)
 SELECT {uuid3_sql("CAST(platform_type AS VARCHAR) || '@' || goods_code || '@' || CAST(product_type AS VARCHAR)")} AS id,
-       platform_type, product_type, goods_code, score, CAST(1785000000000 AS BIGINT) AS create_time
+       platform_type, product_type, goods_code, score, CAST({run_time} AS BIGINT) AS create_time
 FROM r
 """
 
-GOODS_CATALOG_SQL = f"""
+
+POPULAR_GOODS_SQL = popular_goods_sql("2026-04-30", "2026-07-29", 1785000000000)
+
+
+def goods_catalog_sql(run_time: int, goods_filter: str = "TRUE") -> str:
+    return f"""
 WITH r AS (SELECT DISTINCT p.platform_type, g.goods_code, pr.product_type
            FROM ({TYPED_GOODS_SQL}) g JOIN platforms p ON p.platform_id = g.platform_id
            JOIN products pr ON pr.product_id = g.product_id
-           WHERE g.is_gift = 0 AND g.is_test = 0 AND g.marketable = 1
+           WHERE g.is_gift = 0 AND g.is_test = 0 AND g.marketable = 1 AND ({goods_filter})
              AND p.platform_type IS NOT NULL AND g.goods_code IS NOT NULL AND pr.product_type IS NOT NULL)
 SELECT {uuid3_sql("CAST(platform_type AS VARCHAR) || '-' || goods_code || '-' || CAST(product_type AS VARCHAR)")} AS id,
-       platform_type, goods_code, product_type, CAST(1785000000000 AS BIGINT) AS create_time
+       platform_type, goods_code, product_type, CAST({run_time} AS BIGINT) AS create_time
 FROM r
 """
+
+
+GOODS_CATALOG_SQL = goods_catalog_sql(1785000000000)

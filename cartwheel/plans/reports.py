@@ -32,11 +32,15 @@ def run_category_views_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results, over the tables as views ----------
 
-PRODUCT_POPULARITY_SQL = f"""
+def product_popularity_sql(start: str, end: str) -> str:
+    return f"""
 SELECT product_id, CAST(SUM(score) AS BIGINT) AS score FROM ({SCORED_INTERACTIONS_SQL}) si
-WHERE dt >= DATE '2026-04-30' AND dt <= DATE '2026-07-29' GROUP BY product_id
+WHERE dt >= DATE '{start}' AND dt <= DATE '{end}' GROUP BY product_id
 """
 
+
+PRODUCT_POPULARITY_SQL = product_popularity_sql("2026-04-30", "2026-07-29")
+
 _CLICKS = "SELECT item_id AS c_goods, COUNT(*) AS clicks FROM {src} WHERE action_type = 1 GROUP BY item_id"
 _BUYS = ("SELECT l.goods_id AS b_goods, COUNT(*) AS buys FROM {src} x LEFT JOIN order_lines l ON l.order_id = x.item_id "
          "WHERE x.action_type = 0 GROUP BY l.goods_id")
