@@ -156,7 +156,14 @@ def decayed_ratings(daily: DataFrame, as_of, days: int = 90, active_only: bool =
     """
     as_of_lit = _lit_date(as_of)
     window = time_range_scan(daily, "dt", as_of=as_of, days=days)
-    if active_only:
+    if active_only and active_days <= days:
+        # The activity gate counts days inside the same window rows, so both
+        # branches share one computation of the daily scores (one read of the log).
+        recent = F.when(F.col("dt") > F.date_sub(as_of_lit, active_days), F.col("dt"))
+        gate = (window.groupBy("user_id").agg(F.count_distinct(recent).alias("_days"))
+                .where(F.col("_days") > more_than).select("user_id"))
+        window = window.join(gate, "user_id", "left_semi")
+    elif active_only:
         window = window.join(active_users(daily, as_of, active_days, more_than).select("user_id"), "user_id", "left_semi")
     h = weight_hundredths(F.datediff(as_of_lit, F.col("dt")), days).cast("long")
     sums = window.groupBy("user_id", "product_id").agg(

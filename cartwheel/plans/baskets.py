@@ -11,7 +11,7 @@ from cartwheel.plans.catalogue import BANDS_SQL, SELLABLE_SQL, SOLD_OUT_LISTINGS
 from cartwheel.plans.defaults import BASKET_END, BASKET_START, RUN_TIME
 from cartwheel.session import work_dir
 from cartwheel.sources.serving import ServingTable
-from cartwheel.sources.store import partition_overwrite, table_overwrite
+from cartwheel.sources.store import clustered_by_day, partition_overwrite, table_overwrite
 from cartwheel.sources.tables import Tables
 
 
@@ -29,7 +29,7 @@ def also_bought_lists_for(t: Tables, rules: DataFrame, run_time: int) -> DataFra
 
 def run_order_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "order_baskets")
-    baskets(Tables(spark, tables_dir)).write.partitionBy("dt").parquet(path)
+    clustered_by_day(baskets(Tables(spark, tables_dir))).write.partitionBy("dt").parquet(path)
     return spark.read.parquet(path).select("order_id", "product_id", "dt")
 
 

@@ -8,7 +8,7 @@ from cartwheel.operators import behaviour as B
 from cartwheel.operators.catalog import drop_purchased
 from cartwheel.plans.defaults import ACTIVE_DAYS, AS_OF, RATING_DAYS
 from cartwheel.session import work_dir
-from cartwheel.sources.store import partition_overwrite
+from cartwheel.sources.store import clustered_by_day, partition_overwrite
 from cartwheel.sources.tables import Tables
 
 
@@ -44,7 +44,7 @@ def run_scored_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_daily_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "daily_scores")
-    daily(Tables(spark, tables_dir)).write.partitionBy("dt").parquet(path)
+    clustered_by_day(daily(Tables(spark, tables_dir))).write.partitionBy("dt").parquet(path)
     return spark.read.parquet(path).select("user_id", "product_id", "dt", "score")
 
 
