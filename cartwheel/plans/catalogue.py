@@ -51,6 +51,12 @@ def run_goods_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.goods_catalog(t.goods, t.products, t.platforms, RUN_TIME)
 
 
+def run_goods_catalog_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue export that also carries each product's business line."""
+    t = Tables(spark, tables_dir)
+    return C.goods_catalog(t.goods, t.products, t.platforms, RUN_TIME, with_business=True)
+
+
 def run_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     keys = C.goods_catalog(t.goods, t.products, t.platforms, RUN_TIME).select(
@@ -123,17 +129,20 @@ FROM r
 POPULAR_GOODS_SQL = popular_goods_sql("2026-04-30", "2026-07-29", 1785000000000)
 
 
-def goods_catalog_sql(run_time: int, goods_filter: str = "TRUE") -> str:
+def goods_catalog_sql(run_time: int, goods_filter: str = "TRUE", with_business: bool = False) -> str:
+    business = ", pr.business" if with_business else ""
+    out_business = ", business" if with_business else ""
     return f"""
-WITH r AS (SELECT DISTINCT p.platform_type, g.goods_code, pr.product_type
+WITH r AS (SELECT DISTINCT p.platform_type, g.goods_code, pr.product_type{business}
            FROM ({TYPED_GOODS_SQL}) g JOIN platforms p ON p.platform_id = g.platform_id
            JOIN products pr ON pr.product_id = g.product_id
            WHERE g.is_gift = 0 AND g.is_test = 0 AND g.marketable = 1 AND ({goods_filter})
              AND p.platform_type IS NOT NULL AND g.goods_code IS NOT NULL AND pr.product_type IS NOT NULL)
 SELECT {uuid3_sql("CAST(platform_type AS VARCHAR) || '-' || goods_code || '-' || CAST(product_type AS VARCHAR)")} AS id,
-       platform_type, goods_code, product_type, CAST({run_time} AS BIGINT) AS create_time
+       platform_type, goods_code, product_type{out_business}, CAST({run_time} AS BIGINT) AS create_time
 FROM r
 """
 
 
 GOODS_CATALOG_SQL = goods_catalog_sql(1785000000000)
+GOODS_CATALOG_BUSINESS_SQL = goods_catalog_sql(1785000000000, with_business=True)

@@ -37,15 +37,19 @@ def build_session(master: str | None = None, app_name: str = "cartwheel", **conf
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for stored tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when the session names one; otherwise the
+    Uses ``spark.checkpoint.dir`` when the session names one (or the parent of
+    a checkpoint folder already set on the SparkContext); otherwise the
     session's warehouse folder, which on a cluster is shared storage as well.
     The SparkContext checkpoint folder is set from it when still unset, so
     ``DataFrame.checkpoint()`` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not root:
+        current = sc.getCheckpointDir()
+        root = current.rsplit("/", 1)[0] if current else None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + _WORK_SUBDIR
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")
