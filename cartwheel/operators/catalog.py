@@ -62,15 +62,23 @@ def drop_sold_out(df: DataFrame, sold_out: DataFrame, code_cols=("goods_code",),
 
 def mapped_platforms(platforms: DataFrame, bands=BANDS) -> DataFrame:
     """Platforms whose type lies inside a business-unit band (so never a placeholder)."""
-    return (
-        platform_business_units(platforms, bands)
-        .where(F.col("business_unit").isNotNull() & ~F.col("is_placeholder"))
-        .select("platform_id", "platform_type")
-    )
+    pt = F.col("platform_type")
+    return (platforms.where(band_of(pt, bands).isNotNull() & ~is_placeholder(pt))
+            .select("platform_id", "platform_type"))
 
 
-def in_stock_listings(goods: DataFrame, platforms: DataFrame, stock: DataFrame, bands=BANDS) -> DataFrame:
-    """Sellable listings on mapped platforms whose SKU code is not sold out for the type."""
+def in_stock_listings(goods: DataFrame, platforms: DataFrame, stock: DataFrame, bands=BANDS,
+                      strict: bool = False) -> DataFrame:
+    """Sellable listings on mapped platforms whose SKU code is not sold out for the type.
+
+    Listings on a missing, placeholder or out-of-band platform are dropped;
+    with ``strict`` their presence raises instead.
+    """
+    if strict:
+        unmapped = (eligible_goods(goods, "sellable").select("platform_id")
+                    .join(mapped_platforms(platforms, bands), "platform_id", "left_anti"))
+        if not unmapped.isEmpty():
+            raise ValueError("sellable goods on platforms outside the business-unit bands")
     listings = (
         eligible_goods(goods, "sellable")
         .where(F.col("goods_code").isNotNull())

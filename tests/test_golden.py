@@ -165,3 +165,14 @@ def test_upsert_expire_diff(spark):
     with pytest.raises(ValueError):
         serving_expire(merged, 3)
     assert serving_expire(merged, 3, allow_empty=True).count() == 0
+
+
+def test_strict_listings_refuse_unmapped_platforms(spark):
+    goods = spark.createDataFrame([("g1", "p1", "1", "c1", 0, 5.0, 1, 0, 0), ("g2", "p1", "2", "c1", 0, 5.0, 1, 0, 0)],
+                                  "goods_id string, product_id string, platform_id string, goods_code string, sale_type int, "
+                                  "price double, marketable int, is_gift int, is_test int")
+    platforms = spark.createDataFrame([("1", 11), ("2", 20)], "platform_id string, platform_type int")
+    stock = spark.createDataFrame([], "goods_code string, business_unit string, units_left int")
+    assert [r["goods_id"] for r in C.in_stock_listings(goods, platforms, stock).collect()] == ["g1"]
+    with pytest.raises(ValueError):
+        C.in_stock_listings(goods, platforms, stock, strict=True)
