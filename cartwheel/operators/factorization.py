@@ -111,7 +111,7 @@ def als_train(ratings: DataFrame, rank: int = 12, max_iter: int = 20, reg: float
         maps.write.mode("overwrite").parquet(f"{store}/id_maps")
         maps = spark.read.parquet(f"{store}/id_maps")
     indexed = _index_ratings(ratings, maps)
-    blocks = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = num_blocks or spark.sparkContext.defaultParallelism
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=implicit, alpha=alpha,
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
               numUserBlocks=blocks, numItemBlocks=blocks)

@@ -17,6 +17,16 @@ def behaviour_ratings(t: Tables) -> DataFrame:
     return B.decayed_ratings(daily(t), AS_OF, RATING_DAYS).where(F.col("score").isNotNull())
 
 
+def stored_ratings(t: Tables, root: str) -> DataFrame:
+    """The behaviour ratings written once under ``root`` and read back.
+
+    Training reads its input several times (id maps, indexing, fitting); a
+    stored table keeps that from rescanning the action log each time.
+    """
+    behaviour_ratings(t).write.mode("overwrite").parquet(f"{root}/ratings")
+    return t.spark.read.parquet(f"{root}/ratings")
+
+
 def run_index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.index_ids(behaviour_ratings(Tables(spark, tables_dir)))
 
@@ -41,9 +51,9 @@ def run_als_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_als_train_implicit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ratings = behaviour_ratings(Tables(spark, tables_dir))
-    model = E.als_train(ratings, rank=12, max_iter=20, reg=0.1, seed=SEED, implicit=True, alpha=0.01,
-                        store=work_dir(spark, "als_implicit"))
+    root = work_dir(spark, "als_implicit")
+    ratings = stored_ratings(Tables(spark, tables_dir), root)
+    model = E.als_train(ratings, rank=12, max_iter=20, reg=0.1, seed=SEED, implicit=True, alpha=0.01, store=root)
     return _predict_rated_pairs(model, ratings)
 
 
@@ -62,7 +72,8 @@ def cf_model_scoring(spark: SparkSession, ratings: DataFrame, store: str, seed:
 
 
 def run_cf_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cf_model_scoring(spark, behaviour_ratings(Tables(spark, tables_dir)), work_dir(spark, "cf_model"))
+    root = work_dir(spark, "cf_model")
+    return cf_model_scoring(spark, stored_ratings(Tables(spark, tables_dir), root), root)
 
 
 def offline_evaluation(spark: SparkSession, ratings: DataFrame, seed: int = SEED, store: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from cartwheel.operators.recommend import filter_audit, user_recommendation_list
 from cartwheel.plans.behaviour import DECAYED_RATINGS_SQL, PURCHASED_PRODUCTS_SQL, daily
 from cartwheel.plans.catalogue import BANDS_SQL, SELLABLE_SQL, SOLD_OUT_LISTINGS_SQL
 from cartwheel.plans.defaults import AS_OF, LIST_LENGTH, RATING_DAYS, RUN_TIME, SEED
-from cartwheel.plans.models import behaviour_ratings
+from cartwheel.plans.models import behaviour_ratings, stored_ratings
 from cartwheel.session import work_dir
 from cartwheel.sources.serving import ServingTable
 from cartwheel.sources.store import partition_overwrite, table_overwrite
@@ -110,7 +110,7 @@ def run_user_recommendation_lists(spark: SparkSession, tables_dir: str) -> DataF
     """Build the personal lists and publish them (upsert, then expiry) to a fresh serving table."""
     t = Tables(spark, tables_dir)
     root = work_dir(spark, "user_lists")
-    ratings = behaviour_ratings(t)
+    ratings = stored_ratings(t, root)
     purchased = B.purchased_products(t.actions, t.order_lines, t.goods)
     lists = personal_lists(t, ratings, purchased, RUN_TIME, LIST_LENGTH, store=f"{root}/model")
     table_overwrite(lists, f"{root}/lists")
@@ -121,9 +121,10 @@ def run_user_recommendation_lists(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_served_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    ratings = behaviour_ratings(t)
+    root = work_dir(spark, "list_audit")
+    ratings = stored_ratings(t, root)
     purchased = B.purchased_products(t.actions, t.order_lines, t.goods)
-    lists = personal_lists(t, ratings, purchased, RUN_TIME, LIST_LENGTH, store=work_dir(spark, "audit_model"))
+    lists = personal_lists(t, ratings, purchased, RUN_TIME, LIST_LENGTH, store=f"{root}/model")
     return C.served_list_audit(lists, t.goods)
 
 
