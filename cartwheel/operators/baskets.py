@@ -107,7 +107,7 @@ def top_rules(rules: DataFrame, fraction: float = 0.1) -> DataFrame:
     Order: support descending, product_id, other_product_id.  The cut uses a
     distributed global numbering, not a single-task sort.
     """
-    strong = rules.where(F.col("lift") > 1)
+    strong = rules.where(F.col("lift") > 1).checkpoint()
     m = strong.count()
     keep = math.floor(m * fraction)
     if keep == 0:

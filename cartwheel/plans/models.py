@@ -28,7 +28,7 @@ def stored_ratings(t: Tables, root: str) -> DataFrame:
 
 
 def run_index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.index_ids(behaviour_ratings(Tables(spark, tables_dir)))
+    return E.index_ids(stored_ratings(Tables(spark, tables_dir), work_dir(spark, "index_ids")))
 
 
 def run_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

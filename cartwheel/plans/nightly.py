@@ -21,7 +21,7 @@ from cartwheel.operators.recommend import filter_audit, user_recommendation_list
 from cartwheel.plans.behaviour import DECAYED_RATINGS_SQL, PURCHASED_PRODUCTS_SQL, daily
 from cartwheel.plans.catalogue import BANDS_SQL, SELLABLE_SQL, SOLD_OUT_LISTINGS_SQL
 from cartwheel.plans.defaults import AS_OF, LIST_LENGTH, RATING_DAYS, RUN_TIME, SEED
-from cartwheel.plans.models import behaviour_ratings, stored_ratings
+from cartwheel.plans.models import stored_ratings
 from cartwheel.session import work_dir
 from cartwheel.sources.serving import ServingTable
 from cartwheel.sources.store import partition_overwrite, table_overwrite
@@ -130,7 +130,7 @@ def run_served_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    ratings = behaviour_ratings(t)
+    ratings = stored_ratings(t, work_dir(spark, "filter_audit"))
     purchased = B.purchased_products(t.actions, t.order_lines, t.goods)
     return filter_audit(ratings.select("user_id"), ratings.select("product_id"), purchased,
                         C.eligible_goods(t.goods, "sellable"), t.platforms, t.users, t.stock)
