@@ -26,6 +26,7 @@ CLICK_TYPE = 1
 
 
 def _lit_date(day) -> Column:
+    """A date literal from a date or ISO text."""
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     return F.lit(day)
