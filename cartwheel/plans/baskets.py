@@ -28,40 +28,48 @@ def also_bought_lists_for(t: Tables, rules: DataFrame, run_time: int) -> DataFra
 
 
 def run_order_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct products per purchased order and day, stored partitioned by day."""
     path = work_dir(spark, "order_baskets")
     clustered_by_day(baskets(Tables(spark, tables_dir))).write.partitionBy("dt").parquet(path)
     return spark.read.parquet(path).select("order_id", "product_id", "dt")
 
 
 def run_item_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per product and the total number of orders over the basket range."""
     return F_.item_frequencies(baskets(Tables(spark, tables_dir)), BASKET_START, BASKET_END)
 
 
 def run_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders containing each pair of distinct products over the basket range."""
     return F_.pair_counts(baskets(Tables(spark, tables_dir)), BASKET_START, BASKET_END)
 
 
 def run_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed also-bought rules with support, confidence and lift, stored and read back."""
     path = work_dir(spark, "association_rules")
     table_overwrite(F_.association_rules(baskets(Tables(spark, tables_dir)), BASKET_START, BASKET_END), path)
     return spark.read.parquet(path)
 
 
 def run_pair_affinities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two alternative pair scores over the union of the pair's orders."""
     return F_.pair_affinities(baskets(Tables(spark, tables_dir)), BASKET_START, BASKET_END)
 
 
 def run_top_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules with lift above 1, cut to the top tenth by support."""
     rules = F_.association_rules(baskets(Tables(spark, tables_dir)), BASKET_START, BASKET_END)
     return F_.top_rules(rules, 0.1)
 
 
 def run_goods_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product rules mapped to SKU codes listed on the same platform type."""
     t = Tables(spark, tables_dir)
     return goods_rules_for(t, F_.association_rules(baskets(t), BASKET_START, BASKET_END))
 
 
 def run_also_bought_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published also-bought lists per SKU code and platform type."""
     t = Tables(spark, tables_dir)
     return also_bought_lists_for(t, F_.association_rules(baskets(t), BASKET_START, BASKET_END), RUN_TIME)
 
@@ -80,6 +88,7 @@ def also_bought_refresh(spark: SparkSession, tables_dir: str, root: str, start=B
 
 
 def run_also_bought_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole also-bought job run twice on one store; returns the published lists."""
     root = work_dir(spark, "also_bought")
     also_bought_refresh(spark, tables_dir, root)
     return also_bought_refresh(spark, tables_dir, root)

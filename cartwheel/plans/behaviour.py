@@ -35,32 +35,39 @@ def refresh_day(spark: SparkSession, tables_dir: str, store: str, as_of=AS_OF) -
 
 
 def run_time_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action rows that arrived in the 90-day rating window ending at the as-of day."""
     return B.time_range_scan(Tables(spark, tables_dir).actions, "dt", as_of=AS_OF, days=RATING_DAYS)
 
 
 def run_scored_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every action resolved to a product with its behaviour score, over the whole log."""
     return interactions(Tables(spark, tables_dir))
 
 
 def run_daily_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily score sums per user and product, stored partitioned by day and read back."""
     path = work_dir(spark, "daily_scores")
     clustered_by_day(daily(Tables(spark, tables_dir))).write.partitionBy("dt").parquet(path)
     return spark.read.parquet(path).select("user_id", "product_id", "dt", "score")
 
 
 def run_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users scored on more than one day of the last 30."""
     return B.active_users(daily(Tables(spark, tables_dir)), AS_OF, ACTIVE_DAYS, 1)
 
 
 def run_recency_weighted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily scores of the rating window with their age and recency weight."""
     return B.recency_weighted_scores(daily(Tables(spark, tables_dir)), AS_OF, RATING_DAYS)
 
 
 def run_decayed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating matrix: recency-weighted mean score per active user and product."""
     return B.decayed_ratings(daily(Tables(spark, tables_dir)), AS_OF, RATING_DAYS)
 
 
 def run_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase history per user (gifts and test goods excluded), stored and read back."""
     t = Tables(spark, tables_dir)
     path = work_dir(spark, "purchased_products")
     B.purchased_products(t.actions, t.order_lines, t.goods).write.parquet(path)
@@ -68,21 +75,25 @@ def run_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_unpurchased_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating matrix without products the user already bought."""
     t = Tables(spark, tables_dir)
     ratings = B.decayed_ratings(daily(t), AS_OF, RATING_DAYS)
     return drop_purchased(ratings, B.purchased_products(t.actions, t.order_lines, t.goods))
 
 
 def run_click_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and first click time per user and goods."""
     return B.click_ratings(Tables(spark, tables_dir).actions)
 
 
 def run_type_sum_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad hoc user-goods score: raw action type codes plus five per bought line."""
     t = Tables(spark, tables_dir)
     return B.type_sum_ratings(t.actions, t.order_lines)
 
 
 def run_goods_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The goods table with its text flags and price typed as numbers."""
     return Tables(spark, tables_dir).goods
 
 

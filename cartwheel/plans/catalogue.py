@@ -23,30 +23,37 @@ def popular_goods_for(t: Tables, start, end, run_time: int) -> DataFrame:
 
 
 def run_eligible_goods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goods that are genuine, listed, on normal sale and priced."""
     return C.eligible_goods(Tables(spark, tables_dir).goods, "sellable")
 
 
 def run_platform_business_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each platform with its business unit and placeholder flag."""
     return C.platform_business_units(Tables(spark, tables_dir).platforms)
 
 
 def run_sold_out_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKU codes sold out per platform type of the unit that ran out."""
     return C.sold_out_listings(Tables(spark, tables_dir).stock)
 
 
 def run_in_stock_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellable listings on mapped platforms that are not sold out."""
     return in_stock(Tables(spark, tables_dir))
 
 
 def run_resolve_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's serving identity (account, else device cookie)."""
     return C.resolve_identity(Tables(spark, tables_dir).users)
 
 
 def run_popular_goods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every in-stock sellable listing with its product's popularity, keyed for serving."""
     return popular_goods_for(Tables(spark, tables_dir), POPULARITY_START, AS_OF, RUN_TIME)
 
 
 def run_goods_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue export: listed goods per platform type, keyed for serving."""
     t = Tables(spark, tables_dir)
     return C.goods_catalog(t.goods, t.products, t.platforms, RUN_TIME)
 
@@ -58,6 +65,7 @@ def run_goods_catalog_business(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both name-based UUID forms of the catalogue keys."""
     t = Tables(spark, tables_dir)
     keys = C.goods_catalog(t.goods, t.products, t.platforms, RUN_TIME).select(
         "platform_type", "goods_code", "product_type").distinct()

@@ -14,28 +14,34 @@ def hops(t: Tables) -> DataFrame:
 
 
 def run_tower_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell positions parsed from raw tower survey lines."""
     return H.tower_locations(Tables(spark, tables_dir).towers)
 
 
 def run_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geocoded, time-ordered pings of usable handsets."""
     t = Tables(spark, tables_dir)
     return H.trajectories(t.pings, H.tower_locations(t.towers))
 
 
 def run_hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole kilometres from each trajectory point to the previous one."""
     return hops(Tables(spark, tables_dir))
 
 
 def run_stationary_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Handsets with at least 80% of points under a kilometre from the previous one."""
     return H.stationary_users(hops(Tables(spark, tables_dir)))
 
 
 def run_stay_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct still locations of stationary handsets with two or more of them."""
     h = hops(Tables(spark, tables_dir)).checkpoint()
     return H.stay_points(h, H.stationary_users(h))
 
 
 def run_ping_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pings per handset with its position by count."""
     return H.ping_counts(Tables(spark, tables_dir).pings)
 
 
@@ -51,6 +57,7 @@ def stay_point_mining(spark: SparkSession, tables_dir: str, root: str) -> DataFr
 
 
 def run_stay_point_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole location job, writing stationary handsets and stay points."""
     return stay_point_mining(spark, tables_dir, work_dir(spark, "stay_points"))
 
 

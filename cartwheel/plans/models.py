@@ -28,14 +28,17 @@ def stored_ratings(t: Tables, root: str) -> DataFrame:
 
 
 def run_index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense integer indexes of the rating matrix's users and products."""
     return E.index_ids(stored_ratings(Tables(spark, tables_dir), work_dir(spark, "index_ids")))
 
 
 def run_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of valid ratings, users and products."""
     return E.rating_stats(E.valid_ratings(Tables(spark, tables_dir).ratings))
 
 
 def run_rating_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ratings labelled train, validation or test by a seeded hash."""
     return E.rating_split(E.valid_ratings(Tables(spark, tables_dir).ratings), seed=SEED)
 
 
@@ -45,12 +48,14 @@ def _predict_rated_pairs(model: E.FactorModel, ratings: DataFrame) -> DataFrame:
 
 
 def run_als_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Explicit ALS on the rating table; the model's prediction for every rated pair."""
     ratings = E.valid_ratings(Tables(spark, tables_dir).ratings)
     model = E.als_train(ratings, rank=12, max_iter=20, reg=0.1, seed=SEED, store=work_dir(spark, "als"))
     return _predict_rated_pairs(model, ratings)
 
 
 def run_als_train_implicit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Implicit ALS on the behaviour ratings; the predicted preference for every rated pair."""
     root = work_dir(spark, "als_implicit")
     ratings = stored_ratings(Tables(spark, tables_dir), root)
     model = E.als_train(ratings, rank=12, max_iter=20, reg=0.1, seed=SEED, implicit=True, alpha=0.01, store=root)
@@ -58,6 +63,7 @@ def run_als_train_implicit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_als_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight ALS settings scored on validation; the winner also on test."""
     parts = E.rating_split(E.valid_ratings(Tables(spark, tables_dir).ratings), seed=SEED)
     table, _, _ = E.als_grid_search(spark, parts, seed=SEED, store=work_dir(spark, "als_grid"))
     return table
@@ -72,6 +78,7 @@ def cf_model_scoring(spark: SparkSession, ratings: DataFrame, store: str, seed:
 
 
 def run_cf_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly model step: train on behaviour ratings and store every user-product score."""
     root = work_dir(spark, "cf_model")
     return cf_model_scoring(spark, stored_ratings(Tables(spark, tables_dir), root), root)
 

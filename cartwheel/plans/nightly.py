@@ -103,6 +103,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, as_of=AS_OF
 
 
 def run_nightly_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly job on a fresh work folder; returns the published personal lists."""
     return nightly_refresh(spark, tables_dir, work_dir(spark, "nightly"))["user_lists"]
 
 
@@ -120,6 +121,7 @@ def run_user_recommendation_lists(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_served_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked (test or gift) SKU codes found inside freshly built personal lists."""
     t = Tables(spark, tables_dir)
     root = work_dir(spark, "list_audit")
     ratings = stored_ratings(t, root)
@@ -129,6 +131,7 @@ def run_served_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of personal-list candidate rows by identity kind and by the filter dropping them."""
     t = Tables(spark, tables_dir)
     ratings = stored_ratings(t, work_dir(spark, "filter_audit"))
     purchased = B.purchased_products(t.actions, t.order_lines, t.goods)

@@ -11,20 +11,24 @@ from cartwheel.sources.tables import Tables
 
 
 def run_product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecayed score total per product over the 91 days ending at the as-of day."""
     return R.product_popularity(interactions(Tables(spark, tables_dir)), POPULARITY_START, AS_OF)
 
 
 def run_goods_clicks_buys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and bought lines per goods over the whole log."""
     t = Tables(spark, tables_dir)
     return R.goods_clicks_buys(t.actions, t.order_lines)
 
 
 def run_goods_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and buys per goods strictly inside the report month, with dimensions."""
     t = Tables(spark, tables_dir)
     return R.goods_funnel(t.actions, t.order_lines, t.goods, t.products, REPORT_START, REPORT_END)
 
 
 def run_category_views_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and sold lines per platform type and product type over the report month."""
     t = Tables(spark, tables_dir)
     return R.category_views_sales(t.actions, t.order_lines, t.goods, t.products, t.platforms,
                                   REPORT_START, REPORT_END)
