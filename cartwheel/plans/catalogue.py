@@ -113,14 +113,22 @@ FROM users
 """
 
 
-def uuid3_sql(key: str) -> str:
-    """DuckDB text of the no-namespace version-3 UUID of ``key``."""
-    h = f"md5({key})"
+def _uuid_layout_sql(h: str, version: int) -> str:
     variant = f"lower(printf('%x', 8 + (('0x' || substr({h}, 17, 1))::INTEGER % 4)))"
-    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-3' || substr({h}, 14, 3) || '-' || "
+    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-{version}' || substr({h}, 14, 3) || '-' || "
             f"{variant} || substr({h}, 18, 3) || '-' || substr({h}, 21, 12))")
 
 
+def uuid3_sql(key: str) -> str:
+    """DuckDB text of the no-namespace version-3 UUID of ``key``."""
+    return _uuid_layout_sql(f"md5({key})", 3)
+
+
+def uuid5_sql(key: str) -> str:
+    """DuckDB text of the version-5 UUID of ``key`` in the DNS namespace."""
+    return _uuid_layout_sql(f"sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode({key}))", 5)
+
+
 def popular_goods_sql(start: str, end: str, run_time: int) -> str:
     return f"""
 WITH pop AS ({product_popularity_sql(start, end)}),
@@ -154,3 +162,11 @@ FROM r
 
 GOODS_CATALOG_SQL = goods_catalog_sql(1785000000000)
 GOODS_CATALOG_BUSINESS_SQL = goods_catalog_sql(1785000000000, with_business=True)
+
+_CATALOG_KEY = "CAST(platform_type AS VARCHAR) || '@' || goods_code || '@' || CAST(product_type AS VARCHAR)"
+
+ROW_IDS_SQL = f"""
+SELECT platform_type, goods_code, product_type, {uuid3_sql(_CATALOG_KEY)} AS id3, {uuid5_sql(_CATALOG_KEY)} AS id5,
+       CAST(1785000000000 AS BIGINT) AS create_time
+FROM (SELECT DISTINCT platform_type, goods_code, product_type FROM ({GOODS_CATALOG_SQL}) c) k
+"""

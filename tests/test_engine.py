@@ -136,3 +136,14 @@ def test_serving_table_publish(spark, scratch_dir):
     assert sorted(r["id"] for r in table.read().collect()) == ["b", "c"]
     again = table.publish(spark.createDataFrame([("b", 2, "x", 2), ("c", 2, "x", 2)], schema), 2)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+@pytest.mark.parametrize("sep", ["\x01", "\x05", ",", " "])
+def test_delimited_separators(spark, scratch_dir, sep):
+    path = f"{scratch_dir}/sep_{ord(sep)}"
+    line = sep.join(["a1", "u1", "5", "g1", "p1", "1785000000000", "20260729"])
+    spark.createDataFrame([(line,), (sep.join(["a2", "\\N", "x"]),)], "value string").write.text(path)
+    rows = sorted(delimited_load(spark, path, sep=sep).collect(), key=lambda r: r["action_id"])
+    assert rows[0]["action_type"] == 5 and rows[0]["dt"] == dt.date(2026, 7, 29)
+    assert rows[0]["ts"] == dt.datetime.fromtimestamp(1785000000, dt.timezone.utc).replace(tzinfo=None)
+    assert rows[1]["user_id"] is None and rows[1]["action_type"] is None and rows[1]["ts"] is None
