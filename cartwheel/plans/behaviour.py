@@ -63,7 +63,8 @@ def run_recency_weighted_scores(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_decayed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rating matrix: recency-weighted mean score per active user and product."""
-    return B.decayed_ratings(daily(Tables(spark, tables_dir)), AS_OF, RATING_DAYS)
+    window = B.time_range_scan(daily(Tables(spark, tables_dir)), "dt", as_of=AS_OF, days=RATING_DAYS).checkpoint()
+    return B.decayed_ratings(window, AS_OF, RATING_DAYS)
 
 
 def run_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,9 +21,13 @@ def stored_ratings(t: Tables, root: str) -> DataFrame:
     """The behaviour ratings written once under ``root`` and read back.
 
     Training reads its input several times (id maps, indexing, fitting); a
-    stored table keeps that from rescanning the action log each time.
+    stored table keeps that from rescanning the action log each time.  The
+    window's daily rows are checkpointed first, so the activity gate and the
+    weighted means read them instead of the log.
     """
-    behaviour_ratings(t).write.mode("overwrite").parquet(f"{root}/ratings")
+    window = B.time_range_scan(daily(t), "dt", as_of=AS_OF, days=RATING_DAYS).checkpoint()
+    ratings = B.decayed_ratings(window, AS_OF, RATING_DAYS).where(F.col("score").isNotNull())
+    ratings.write.mode("overwrite").parquet(f"{root}/ratings")
     return t.spark.read.parquet(f"{root}/ratings")
 
 
