@@ -19,6 +19,7 @@ from cartwheel.operators.nearest import all_pair_scores, top_k_matches
 from cartwheel.operators.ranking import dense_index
 
 SPLITS = ("train", "validation", "test")
+MAX_ALS_BLOCKS = 512
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -111,7 +112,8 @@ def als_train(ratings: DataFrame, rank: int = 12, max_iter: int = 20, reg: float
         maps.write.mode("overwrite").parquet(f"{store}/id_maps")
         maps = spark.read.parquet(f"{store}/id_maps")
     indexed = _index_ratings(ratings, maps)
-    blocks = num_blocks or spark.sparkContext.defaultParallelism
+    # One block per task slot, capped: thousands of blocks on a large cluster only add overhead.
+    blocks = num_blocks or max(2, min(spark.sparkContext.defaultParallelism, MAX_ALS_BLOCKS))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=implicit, alpha=alpha,
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
               numUserBlocks=blocks, numItemBlocks=blocks)
