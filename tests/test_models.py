@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import behaviour as B
@@ -103,7 +103,8 @@ FROM k WHERE pos <= 20 GROUP BY account_id, device_id, platform_type
 """
 
 
-def test_lists_with_fixed_factors_are_exact(spark):
+@pytest.mark.parametrize("block_rows", [200_000, 97])
+def test_lists_with_fixed_factors_are_exact(spark, block_rows):
     t = Tables(spark, tables("odd"))
     con = duckdb_over(tables("odd"))
     uf = spark.createDataFrame(con.sql(f"""WITH r AS (SELECT * FROM ({DECAYED_RATINGS_SQL}) x WHERE score IS NOT NULL)
@@ -111,7 +112,8 @@ def test_lists_with_fixed_factors_are_exact(spark):
     pf = spark.createDataFrame(con.sql(f"""WITH r AS (SELECT * FROM ({DECAYED_RATINGS_SQL}) x WHERE score IS NOT NULL)
         SELECT DISTINCT product_id AS id, list_transform(range(4), lambda j: (hash(product_id || j::VARCHAR) % 5)::DOUBLE) AS features FROM r""").df())
     lists = user_recommendation_lists(uf, pf, B.purchased_products(t.actions, t.order_lines, t.goods),
-                                      C.in_stock_listings(t.goods, t.platforms, t.stock), C.resolve_identity(t.users), 1, 20)
+                                      C.in_stock_listings(t.goods, t.platforms, t.stock), C.resolve_identity(t.users), 1, 20,
+                                      block_rows=block_rows)
     assert_same_rows(rows_of_spark(lists), rows_of_duckdb(con, FIXED_LISTS_SQL))
 
 
