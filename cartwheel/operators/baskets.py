@@ -138,8 +138,12 @@ def goods_rules(rules: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def shortest_decimal(col):
-    """Plain decimal text of a double with no trailing zeros ("0.6", "0.000125", "1.0")."""
-    text = F.regexp_replace(col.cast("decimal(38,18)").cast("string"), "0+$", "")
+    """Plain decimal text of a double: the shortest digits that read back to it ("0.6", "0.00006666666666666667").
+
+    The double's own text form carries those digits (possibly in exponent
+    form); going through an exact decimal writes them out plainly.
+    """
+    text = F.regexp_replace(col.cast("string").cast("decimal(38,30)").cast("string"), "0+$", "")
     return F.regexp_replace(text, r"\.$", ".0")
 
 

@@ -161,7 +161,7 @@ r AS (SELECT * FROM ({GOODS_RULES_SQL}) g
 k AS (SELECT *, row_number() OVER (PARTITION BY goods_code, platform_type ORDER BY confidence DESC, other_code) AS pos,
              COUNT(*) OVER (PARTITION BY goods_code, platform_type) AS n FROM r),
 t AS (SELECT * FROM k WHERE pos <= n - floor(n * 0.8)),
-txt AS (SELECT *, regexp_replace(regexp_replace(CAST(CAST(support AS DECIMAL(38, 18)) AS VARCHAR), '0+$', ''), '\\.$', '.0') AS s_txt FROM t)
+txt AS (SELECT *, regexp_replace(regexp_replace(CAST(CAST(CAST(support AS VARCHAR) AS DECIMAL(38, 30)) AS VARCHAR), '0+$', ''), '\\.$', '.0') AS s_txt FROM t)
 SELECT {uuid3_sql("goods_code || '@' || CAST(platform_type AS VARCHAR) || '@0'")} AS id, platform_type, goods_code,
   string_agg(other_code || ':' || s_txt, ',' ORDER BY support DESC, other_code) AS goods_codes,
   0 AS action_type, CAST(1785000000000 AS BIGINT) AS create_time

@@ -176,3 +176,14 @@ def test_strict_listings_refuse_unmapped_platforms(spark):
     assert [r["goods_id"] for r in C.in_stock_listings(goods, platforms, stock).collect()] == ["g1"]
     with pytest.raises(ValueError):
         C.in_stock_listings(goods, platforms, stock, strict=True)
+
+
+def test_support_text_reads_back(spark):
+    from decimal import Decimal
+
+    values = [1 / 3000, 0.6, 1 / 3, 2 / 30000, 0.1 + 0.2, 1e-5, 3 / 7, 1.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    texts = [r[0] for r in df.select(FB.shortest_decimal(F.col("v"))).collect()]
+    for v, text in zip(values, texts):
+        assert "e" not in text.lower() and float(text) == v
+        assert Decimal(text) == Decimal(repr(v))
