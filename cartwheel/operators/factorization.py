@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.vectors import dot
 from cartwheel.operators.nearest import all_pair_scores, top_k_matches
-from cartwheel.operators.ranking import dense_index
+from cartwheel.operators.ranking import global_row_number
 
 SPLITS = ("train", "validation", "test")
 MAX_ALS_BLOCKS = 512
@@ -32,10 +32,15 @@ def index_ids(ratings: DataFrame, user_col: str = "user_id", product_col: str =
 
     Returns ``kind`` ('user' or 'product'), ``id`` (as text) and ``idx``.
     """
-    users = dense_index(ratings.select(F.col(user_col).cast("string").alias("id")), "id")
-    products = dense_index(ratings.select(F.col(product_col).cast("string").alias("id")), "id")
-    return (users.select(F.lit("user").alias("kind"), "id", "idx")
-            .unionByName(products.select(F.lit("product").alias("kind"), "id", "idx")))
+    ids = (ratings.select(F.lit("user").alias("kind"), F.col(user_col).cast("string").alias("id"))
+           .unionByName(ratings.select(F.lit("product").alias("kind"), F.col(product_col).cast("string").alias("id")))
+           .where(F.col("id").isNotNull()).distinct())
+    # Both kinds are numbered in one pass; each kind then starts again from 0.
+    numbered = global_row_number(ids, ["kind", "id"], "_rn")
+    first = numbered.groupBy("kind").agg(F.min("_rn").alias("_first"))
+    # ``first`` has one row per kind (two rows), so the broadcast is bounded.
+    return (numbered.join(F.broadcast(first), "kind")
+            .select("kind", "id", (F.col("_rn") - F.col("_first")).cast("int").alias("idx")))
 
 
 def rating_stats(ratings: DataFrame) -> DataFrame:
