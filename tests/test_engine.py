@@ -147,3 +147,19 @@ def test_delimited_separators(spark, scratch_dir, sep):
     assert rows[0]["action_type"] == 5 and rows[0]["dt"] == dt.date(2026, 7, 29)
     assert rows[0]["ts"] == dt.datetime.fromtimestamp(1785000000, dt.timezone.utc).replace(tzinfo=None)
     assert rows[1]["user_id"] is None and rows[1]["action_type"] is None and rows[1]["ts"] is None
+
+
+def test_table_overwrite_replaces_everything(spark, scratch_dir):
+    from cartwheel.sources.store import table_overwrite
+
+    stale = spark.createDataFrame([("old", "x")], "user_id string, product_id string")
+    fresh = spark.createDataFrame([("u1", "p1"), ("u2", "p2")], "user_id string, product_id string")
+    for fmt, target in (("parquet", f"{scratch_dir}/ow_parquet"), ("table", "overwrite_check")):
+        table_overwrite(stale, target, fmt)
+        table_overwrite(fresh, target, fmt)
+        back = spark.read.parquet(target) if fmt == "parquet" else spark.table(target)
+        assert sorted(map(tuple, back.collect())) == [("u1", "p1"), ("u2", "p2")]
+    text = f"{scratch_dir}/ow_text"
+    table_overwrite(stale, text, "text")
+    table_overwrite(fresh, text, "text")
+    assert sorted(r[0] for r in spark.read.text(text).collect()) == ["u1\tp1", "u2\tp2"]
