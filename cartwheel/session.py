@@ -34,14 +34,17 @@ def build_session(master: str | None = None, app_name: str = "cartwheel", **conf
     return builder.getOrCreate()
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 8) -> int:
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 8,
+                           maximum: int = 50_000) -> int:
     """A starting ``spark.sql.shuffle.partitions`` for a job reading ``input_bytes``.
 
     About one partition per ``target_bytes`` of input, so each shuffle
     partition fits an executor's memory; adaptive execution then coalesces
-    the small ones.
+    the small ones.  Capped, since shuffled data is far smaller than what is
+    read once filters and projections apply, and every extra partition costs
+    the driver map-status bookkeeping.
     """
-    return max(minimum, -(-input_bytes // target_bytes))
+    return min(maximum, max(minimum, -(-input_bytes // target_bytes)))
 
 
 def shared_root(spark: SparkSession) -> str:
