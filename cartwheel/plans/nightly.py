@@ -73,7 +73,7 @@ def publish_catalog(spark: SparkSession, tables_dir: str, root: str, run_time: i
 
 def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, as_of=AS_OF, run_time: int = RUN_TIME,
                     days: int = RATING_DAYS, k: int = LIST_LENGTH, backfill: bool = True) -> dict[str, DataFrame]:
-    """Run the whole nightly chain and return the three published tables.
+    """Run the whole nightly chain and return the three published tables and the candidate audit.
 
     Daily scores are stored per day under ``root/daily_scores``; only the
     ``as_of`` day is rescored unless ``backfill``, which rescored the whole
@@ -99,6 +99,8 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, as_of=AS_OF
     top = C.popular_goods(popularity, C.in_stock_listings(t.goods, t.platforms, t.stock), t.products, run_time)
     published["top_goods"] = ServingTable(spark, f"{root}/serving/top_goods").publish(top, run_time)
     published["goods"] = publish_catalog(spark, tables_dir, root, run_time)
+    published["audit"] = filter_audit(ratings.select("user_id"), ratings.select("product_id"), purchased,
+                                      C.eligible_goods(t.goods, "sellable"), t.platforms, t.users, t.stock)
     return published
 
 

@@ -16,7 +16,7 @@ def test_nightly_refresh_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = {k: rows_of_spark(v) for k, v in nightly_refresh(spark, tables, root).items()}
     again = {k: rows_of_spark(v) for k, v in nightly_refresh(spark, tables, root, backfill=False).items()}
-    for name in ("top_goods", "goods"):
+    for name in ("top_goods", "goods", "audit"):
         assert_same_rows(again[name], first[name])
     assert len(again["user_lists"]) == len(first["user_lists"])
     assert all(r[-1] == 1785000000000 for r in first["user_lists"])
