@@ -38,9 +38,9 @@ def item_frequencies(baskets: DataFrame, start=None, end=None) -> DataFrame:
     """Orders per product (``n_a``) and the total number of orders (``n``) on every row."""
     b = _range_baskets(baskets, start, end)
     per_item = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_a"))
-    total = b.agg(F.count_distinct("order_id").alias("n")).withColumn("_one", F.lit(1))
-    # ``total`` has exactly one row, so broadcasting it is bounded.
-    return per_item.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    # The order total is a scalar subquery: computed once, attached as a value.
+    total = b.agg(F.count_distinct("order_id").alias("n")).scalar()
+    return per_item.withColumn("n", total)
 
 
 def pair_counts(baskets: DataFrame, start=None, end=None) -> DataFrame:

@@ -191,9 +191,8 @@ def rating_rmse(predictions: DataFrame, actual: DataFrame, denominator: str = "s
 
 def baseline_improvement(train_and_validation: DataFrame, test: DataFrame, model_rmse: float | None) -> DataFrame:
     """Compare a model's RMSE with always predicting the training mean, in percent."""
-    mean = train_and_validation.agg(F.avg("score").alias("mean")).withColumn("_one", F.lit(1))
-    # ``mean`` is a single row, so the broadcast is bounded.
-    base = (test.withColumn("_one", F.lit(1)).join(F.broadcast(mean), "_one")
+    mean = train_and_validation.agg(F.avg("score")).scalar()
+    base = (test.withColumn("mean", mean)
             .agg(F.first("mean").alias("mean"),
                  F.sqrt(F.avg((F.col("mean") - F.col("score")) * (F.col("mean") - F.col("score")))).alias("baseline_rmse")))
     model = F.lit(model_rmse).cast("double")

@@ -51,3 +51,20 @@ def test_identity_ranking_limits_before_the_shuffle(spark):
 def test_no_row_wise_python(spark, run):
     plan = _plan(run(spark, os.path.join(data_root(), "odd")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _all_runs():
+    from cartwheel.plans import content, models, nightly
+
+    mods = [behaviour, reports, catalogue, baskets, location, content, models, nightly]
+    skip = {"run_als_grid_search", "run_cf_model_scoring", "run_nightly_recommendations", "run_served_list_audit",
+            "run_als_train", "run_als_train_implicit", "run_user_recommendation_lists", "run_also_bought_refresh",
+            "run_daily_score_refresh", "run_stay_point_mining"}
+    return [(f"{m.__name__.rsplit('.', 1)[1]}.{n}", getattr(m, n)) for m in mods for n in dir(m)
+            if n.startswith("run_") and n not in skip]
+
+
+@pytest.mark.parametrize("name,run", _all_runs(), ids=[n for n, _ in _all_runs()])
+def test_no_cross_joins(spark, name, run):
+    plan = _plan(run(spark, os.path.join(data_root(), "odd")))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
