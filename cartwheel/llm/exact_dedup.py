@@ -28,7 +28,7 @@ from cartwheel.llm.storage import stored
 from cartwheel.sources.tables import read_table
 
 HEAD_BYTES = 24
-_RUN_SCHEMA = "text_sha256 string, _keep {id}, _n long, _lead boolean, _edge boolean, _part int"
+_RUN_COLUMNS = ("text_sha256", "keep", "n", "lead", "edge", "part")
 
 
 def normalised(texts: pa.Array) -> pa.Array:
@@ -36,26 +36,30 @@ def normalised(texts: pa.Array) -> pa.Array:
     return pc.ascii_lower(pc.fill_null(texts, ""))
 
 
+def _field(batch: pa.RecordBatch, name: str) -> pa.Array:
+    return pc.struct_field(batch["row"], [batch.schema.field("row").type.get_field_index(name)])
+
+
 def _add_keys(text_col: str):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.encode() for t in normalised(batch[text_col]).to_pylist()]
+            texts = [t.encode() for t in normalised(_field(batch, text_col)).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([t[:HEAD_BYTES] for t in texts], pa.binary()),
-                 pa.array([hashlib.sha256(t).digest() for t in texts], pa.binary())],
-                [*batch.schema.names, "_head", "_digest"])
+                [batch["row"], pa.array([t[:HEAD_BYTES] for t in texts], pa.binary()),
+                 pa.array([hashlib.sha256(t).digest() for t in texts], pa.binary())], ["row", "head", "digest"])
 
     return add
 
 
 def sort_by_content(df: DataFrame, id_col: str, text_col: str, keep: str) -> DataFrame:
-    """The rows range-partitioned and sorted by normalised text, then by the id to keep first."""
+    """The rows, each as one struct ``row``, sorted by normalised text, then by the id to keep first."""
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    keyed = df.mapInArrow(_add_keys(text_col), T.StructType(
-        [*df.schema, T.StructField("_head", T.BinaryType()), T.StructField("_digest", T.BinaryType())]))
-    order = ["_head", "_digest",
-             F.asc_nulls_last(id_col) if keep == "smallest" else F.desc_nulls_last(id_col)]
+    rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"))
+    keyed = rows.mapInArrow(_add_keys(text_col), T.StructType(
+        [*rows.schema, T.StructField("head", T.BinaryType()), T.StructField("digest", T.BinaryType())]))
+    key = F.col("row")[id_col]
+    order = ["head", "digest", key.asc_nulls_last() if keep == "smallest" else key.desc_nulls_last()]
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
@@ -63,7 +67,7 @@ def sort_by_content(df: DataFrame, id_col: str, text_col: str, keep: str) -> Dat
 def _starts(batch: pa.RecordBatch, text_col: str, last: str | None) -> tuple[list[int], str | None]:
     """Rows whose text differs from the row before, by full comparison; and the batch's last text."""
     starts = []
-    for i, text in enumerate(normalised(batch[text_col]).to_pylist()):
+    for i, text in enumerate(normalised(_field(batch, text_col)).to_pylist()):
         if text != last:
             starts.append(i)
         last = text
@@ -85,19 +89,19 @@ def _mark_runs(id_col: str, text_col: str):
             return pa.RecordBatch.from_arrays(
                 [own, same(digest.hex(), pa.string()), pa.repeat(own[0], n), same(n, pa.int64()),
                  pa.array([True] + [False] * (n - 1)), same(first_run or at_end, pa.bool_()), same(part, pa.int32())],
-                [id_col, "text_sha256", "_keep", "_n", "_lead", "_edge", "_part"])
+                ["id", *_RUN_COLUMNS])
 
         for batch in batches:
             starts, last = _starts(batch, text_col, last)
-            done = []
+            keys, done = _field(batch, id_col), []
             for start, end in zip([0, *starts], [*starts, batch.num_rows]):
                 if start in starts[:1] or (starts and start > starts[0]):
                     if ids:
                         done.append(run(False))
                         first_run = False
-                    ids, digest = [], batch["_digest"][start].as_py()
+                    ids, digest = [], batch["digest"][start].as_py()
                 if end > start:
-                    ids.append(batch[id_col].slice(start, end - start))
+                    ids.append(keys.slice(start, end - start))
             if done:
                 yield from pa.Table.from_batches(done).combine_chunks().to_batches()
         if ids:
@@ -110,20 +114,21 @@ def find_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", k
     """One row per input row: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the normalised text."""
     kind = df.schema[id_col].dataType.simpleString()
     rows = sort_by_content(df.select(id_col, text_col), id_col, text_col, keep)
-    marked = stored(rows.mapInArrow(_mark_runs(id_col, text_col),
-                                    f"`{id_col}` {kind}, " + _RUN_SCHEMA.format(id=kind)), "exact-copies")
+    marked = stored(rows.mapInArrow(
+        _mark_runs(id_col, text_col),
+        f"id {kind}, text_sha256 string, keep {kind}, n long, lead boolean, edge boolean, part int"), "exact-copies")
     # At most two runs of each partition lie at its edges.
-    edges = (marked.where("_edge AND _lead").groupBy("text_sha256")
-             .agg(F.min_by("_keep", "_part").alias("_all_keep"), F.sum("_n").alias("_all_n"),
-                  F.min("_part").alias("_first_part")))
+    edges = (marked.where("edge AND lead").groupBy("text_sha256")
+             .agg(F.min_by("keep", "part").alias("all_keep"), F.sum("n").alias("all_n"), F.min("part").alias("first_part")))
     return marked.join(F.broadcast(edges), "text_sha256", "left").select(
-        id_col, F.when(F.col("_first_part").isNull(), F.col("_keep")).otherwise(F.col("_all_keep")).alias("keep_id"),
-        F.coalesce("_all_n", "_n").alias("group_size"),
-        (F.col("_lead") & (F.col("_part") == F.coalesce("_first_part", "_part"))).alias("kept"), "text_sha256")
+        F.col("id").alias(id_col),
+        F.when(F.col("first_part").isNull(), F.col("keep")).otherwise(F.col("all_keep")).alias("keep_id"),
+        F.coalesce("all_n", "n").alias("group_size"),
+        (F.col("lead") & (F.col("part") == F.coalesce("first_part", "part"))).alias("kept"), "text_sha256")
 
 
 def _first_of_runs(text_col: str):
-    """The first row of every run in this partition, with all its columns."""
+    """The first row of every run in this partition; ``edge`` marks the partition's first run."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, last, first = TaskContext.get().partitionId(), None, True
@@ -134,8 +139,8 @@ def _first_of_runs(text_col: str):
                 edge = [first] + [False] * (len(starts) - 1)
                 first = False
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(edge), pa.repeat(pa.scalar(part, pa.int32()), len(starts))],
-                    [*rows.schema.names, "_edge", "_part"])
+                    [rows["row"], rows["digest"], pa.array(edge), pa.repeat(pa.scalar(part, pa.int32()), len(starts))],
+                    ["row", "digest", "edge", "part"])
 
     return pick
 
@@ -144,13 +149,13 @@ def drop_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", k
     """The rows of ``df`` that are kept, with all their columns; texts move once."""
     rows = sort_by_content(df, id_col, text_col, keep)
     firsts = stored(rows.mapInArrow(_first_of_runs(text_col), T.StructType(
-        [*rows.schema, T.StructField("_edge", T.BooleanType()), T.StructField("_part", T.IntegerType())])), "exact-kept")
+        [rows.schema["row"], rows.schema["digest"], T.StructField("edge", T.BooleanType()),
+         T.StructField("part", T.IntegerType())])), "exact-kept")
     # A partition's first run may continue one from an earlier partition: one row per partition to look at.
-    edge = firsts.where("_edge").select("_digest", F.col("_part").alias("_edge_part"))
-    again = (firsts.select("_digest", "_part").join(F.broadcast(edge), "_digest")
-             .where(F.col("_part") < F.col("_edge_part")).select(F.col("_edge_part").alias("_part"), F.lit(True).alias("_edge"))
-             .distinct())
-    return firsts.join(F.broadcast(again), ["_part", "_edge"], "left_anti").select(df.columns)
+    edge = firsts.where("edge").select("digest", F.col("part").alias("edge_part"))
+    again = (firsts.select("digest", "part").join(F.broadcast(edge), "digest").where("part < edge_part")
+             .select(F.col("edge_part").alias("part"), F.lit(True).alias("edge")).distinct())
+    return firsts.join(F.broadcast(again), ["part", "edge"], "left_anti").select("row.*")
 
 
 def run_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,13 +149,13 @@ def _pack(df: DataFrame, id_col: str, text_col: str, vocabulary_path: str | None
 
     return df.select(id_col, text_col).mapInArrow(pack, ", ".join(
         [f"`{id_col}` {df.schema[id_col].dataType.simpleString()}", "start long", "length long",
-         f"{column} {'long' if kind == pa.int64() else 'array<long>'}", "doc_tokens long", "sequence_id long", "offset long"]))
+         f"{column} {'long' if kind == pa.int64() else 'array<int>'}", "doc_tokens long", "sequence_id long", "offset long"]))
 
 
 def pack_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary_path: str | None = None,
                    size: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece: where it lies in its document and in which sequence, with its token ids in ``ids``."""
-    return _pack(df, id_col, text_col, vocabulary_path, size, "ids", pa.list_(pa.int64()), lambda ids: ids.astype(np.int64))
+    return _pack(df, id_col, text_col, vocabulary_path, size, "ids", pa.list_(pa.int32()), lambda ids: ids.astype(np.int32))
 
 
 def packing_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary_path: str | None = None,
