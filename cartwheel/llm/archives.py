@@ -9,7 +9,8 @@ Of records with equal payloads the one with the smallest key stays a
 and refer to it.
 
 WARC records are written by Spark's text writer, whose line separator is the
-blank lines that end every record; so archives can lie in any store.
+blank lines that end every record; so archives can lie in any store.  The files
+are compressed with gzip.
 
 The records' key is a number in an HTTP header of the archived response.  A
 record without it, a damaged header line or a length beyond the file raises an
@@ -18,6 +19,7 @@ error.  Empty payloads are kept.  An empty table gives an empty archive.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import uuid
@@ -127,7 +129,7 @@ def arc_to_warc(archives: DataFrame, path: str, records_per_file: int = 2000) ->
     warc = (records.join(first, "digest", "left").withColumn("refers_to", refers)
             .withColumn("payload", F.when(refers.isNull(), F.col("payload")))
             .select("key", "url", "ip", "date", "head", "payload", "digest", "refers_to").mapInArrow(_compose, "record binary"))
-    (warc.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END)
+    (warc.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip")
      .option("maxRecordsPerFile", records_per_file).text(path))
 
 
@@ -150,7 +152,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch["content"]:
             rows = []
-            for header, block in warc_records(content.as_py()):
+            for header, block in warc_records(gzip.decompress(content.as_py())):
                 head, payload = split_response(block)
                 kind, refers_to = header["warc-type"], header.get("warc-refers-to-key")
                 # A revisit has no payload of its own: the response's length and digest stand in its headers.

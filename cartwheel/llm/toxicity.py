@@ -158,7 +158,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def learn_lexicon(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "toxic", max_texts: int = 20_000, max_entries: int = 20_000,
-                  min_texts: int = 3, min_share: float = 0.03,
+                  min_texts: int = 3, min_share: float = 0.01,
                   exceptions: Sequence[str] = EXCEPTION_PHRASES) -> ToxicityModel:
     """Learn entry weights and the cut from labelled texts.
 
