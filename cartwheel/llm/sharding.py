@@ -71,10 +71,10 @@ class SlotMap:
 
     def save(self, shard_of: dict[int, int], version: int) -> None:
         """Store a version; an existing one is never replaced."""
-        slots, shards = (F.split(F.lit(",".join(map(str, x))), ",").cast("array<int>") for x in
-                         (shard_of.keys(), shard_of.values()))
+        slots, shards = (F.filter(F.split(F.lit(",".join(map(str, x))), ","), lambda n: n != "").cast("array<int>")
+                         for x in (shard_of.keys(), shard_of.values()))
         rows = self.spark.range(1).select(F.explode(F.arrays_zip(slots.alias("slot"), shards.alias("shard"))).alias("x"))
-        rows.select("x.slot", "x.shard").where("slot IS NOT NULL").write.parquet(f"{self.path}/version={version}")
+        rows.select("x.slot", "x.shard").write.parquet(f"{self.path}/version={version}")
 
     def load(self, version: int) -> DataFrame:
         """``slot, shard`` of a version: one row per slot at most."""
