@@ -133,11 +133,15 @@ def learn_randomness(tokens: DataFrame, threshold: float = REPORT_FROM) -> Rando
     letters = [ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"]
     uniform = 1 / len(letters)
     ratios = [0.0] * CODES * CODES
+    # How often each character follows any other; it stands in for transitions from rarely seen characters.
+    follows = {}
+    for label, pairs in counts.items():
+        total = sum(pairs.values())
+        follows[label] = {b: (sum(pairs.get((a, b), 0) for a in letters) + uniform) / (total + 1) for b in letters}
     for a in letters:
         seen = {label: sum(counts[label].get((a, b), 0) for b in letters) for label in counts}
         for b in letters:
-            # One pseudo-observation, spread over the alphabet, keeps unseen transitions possible.
-            random, ordinary = ((counts[label].get((a, b), 0) + uniform) / (seen[label] + 1) for label in (True, False))
+            random, ordinary = ((counts[label].get((a, b), 0) + follows[label][b]) / (seen[label] + 1) for label in (True, False))
             ratios[a * CODES + b] = math.log((random + uniform) / 2) - math.log((ordinary + 0.01 * uniform) / 1.01)
     return RandomnessModel(",".join(f"{x:.4f}" for x in ratios), threshold)
 
