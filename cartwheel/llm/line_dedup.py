@@ -132,7 +132,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = stored(halves.groupBy("key").count().where("count > 1").select("key"), "shared-halves")
     wanted = (halves.join(shared, "key", "left_semi").select("at.doc", "at.line").groupBy("doc")
               .agg(F.collect_set("line").alias("lines")))
-    lines = stored(docs.join(stored(wanted, "lines-to-compare"), "doc").select("doc", "text", "lines")
+    lines = stored(docs.join(stored(wanted, "lines-to-compare").hint("merge"), "doc").select("doc", "text", "lines")
                    .mapInArrow(_take_lines, "doc long, line int, words string"), "compared-lines")
     emitted = stored(lines.mapInArrow(_emit_variants, "doc long, line int, v long, w long, gone int"), "line-variants")
     at = F.struct("doc", "line").alias("at")
