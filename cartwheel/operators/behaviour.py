@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.decay import recency_weight, weight_hundredths
+from cartwheel.operators.ranking import salted_join
 
 # Behaviour score of each non-purchase action type (1 click, 2 favourite,
 # 3 share, 5 add to cart, 6 order now).  A purchase scores per order line,
@@ -163,12 +164,13 @@ def decayed_ratings(daily: DataFrame, as_of, days: int = 90, active_only: bool =
         recent = F.when(F.col("dt") > F.date_sub(as_of_lit, active_days), F.col("dt"))
         gate = (window.groupBy("user_id").agg(F.count_distinct(recent).alias("_days"))
                 .where(F.col("_days") > more_than).select("user_id"))
-        window = window.join(gate, "user_id", "left_semi")
     elif active_only:
-        window = window.join(active_users(daily, as_of, active_days, more_than).select("user_id"), "user_id", "left_semi")
+        gate = active_users(daily, as_of, active_days, more_than).select("user_id")
     h = weight_hundredths(F.datediff(as_of_lit, F.col("dt")), days).cast("long")
     sums = window.groupBy("user_id", "product_id").agg(
         F.sum(F.col("score") * h).alias("s"), F.sum(h).alias("w"))
+    if active_only:
+        sums = salted_join(sums, gate, "user_id", "product_id", "left_semi")
     return sums.select(
         "user_id", "product_id",
         (F.expr("(200 * s + w) div nullif(2 * w, 0)") / F.lit(100.0)).alias("score"),

@@ -19,7 +19,8 @@ from cartwheel.operators.nearest import all_pair_scores, top_k_matches
 from cartwheel.operators.ranking import global_row_number
 
 SPLITS = ("train", "validation", "test")
-MAX_ALS_BLOCKS = 512
+# The block count decides in which order factors are summed and started: it must not depend on the cluster.
+MIN_ALS_BLOCKS, RATINGS_PER_BLOCK = 8, 2_000_000
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -117,8 +118,7 @@ def als_train(ratings: DataFrame, rank: int = 12, max_iter: int = 20, reg: float
         maps.write.mode("overwrite").parquet(f"{store}/id_maps")
         maps = spark.read.parquet(f"{store}/id_maps")
     indexed = _index_ratings(ratings, maps)
-    # One block per task slot, capped: thousands of blocks on a large cluster only add overhead.
-    blocks = num_blocks or max(2, min(spark.sparkContext.defaultParallelism, MAX_ALS_BLOCKS))
+    blocks = num_blocks or max(MIN_ALS_BLOCKS, -(-ratings.count() // RATINGS_PER_BLOCK))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=implicit, alpha=alpha,
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
               numUserBlocks=blocks, numItemBlocks=blocks)

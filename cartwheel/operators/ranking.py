@@ -38,3 +38,14 @@ def dense_index(values: DataFrame, col: str, name: str = "idx") -> DataFrame:
     ids = values.select(col).where(F.col(col).isNotNull()).distinct()
     numbered = global_row_number(ids, [col], name="_rn")
     return numbered.select(col, (F.col("_rn") - 1).cast("int").alias(name))
+
+
+def salted_join(rows: DataFrame, small: DataFrame, key: str, spread: str, how: str = "inner", salts: int = 32) -> DataFrame:
+    """Join ``rows`` to ``small`` (few rows per ``key``) with each key's rows spread over ``salts`` tasks.
+
+    The salt comes from the column ``spread``; ``small`` is repeated once per
+    salt.  A key with a large share of all rows then doesn't end in one task.
+    """
+    repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.geo import haversine_km
 from cartwheel.functions.parse import parse_double
-from cartwheel.operators.ranking import global_row_number
+from cartwheel.operators.ranking import global_row_number, salted_join
 
 TEST_HANDSETS = ("2",)
 
@@ -50,10 +50,10 @@ def trajectories(pings: DataFrame, towers: DataFrame, exclude_ids=TEST_HANDSETS)
         .where((F.col("_unknown") == 0) & (F.col("_n") >= 2))
         .select("user_id")
     )
-    kept = located.join(usable, "user_id", "left_semi")
+    kept = salted_join(located, usable, "user_id", "ts", "left_semi")
     numbered = global_row_number(kept, ["user_id", "ts", "cell_id"], "_g")
     first = numbered.groupBy("user_id").agg(F.min("_g").alias("_first"))
-    return numbered.join(first, "user_id").select(
+    return salted_join(numbered, first, "user_id", "_g").select(
         "user_id", (F.col("_g") - F.col("_first") + 1).cast("int").alias("seq"), "ts", "cell_id", "lat", "lng")
 
 

@@ -34,8 +34,8 @@ def list_preference():
     return [F.col("account_id").desc(), F.col("device_id").desc(), F.col("goods_codes").desc()]
 
 
-def catalog_preference():
-    return [F.col("goods_code").desc()]
+def catalog_preference(with_business: bool = False):
+    return [F.col("goods_code").desc(), *([F.col("business").desc_nulls_last()] if with_business else [])]
 
 
 def _popularity_start(as_of: dt.date, days: int) -> dt.date:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _WORK_SUBDIR = "cartwheel-work"
 
@@ -78,3 +78,10 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         path += "/run-" + uuid.uuid4().hex[:12]
     return path
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared root and read it back, for a result that several steps use."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
