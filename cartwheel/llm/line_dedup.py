@@ -9,7 +9,9 @@ whether or not the earlier line stays itself.
 
 A line has one variant for each word, so two steps come first.  Equal lines are
 folded.  Then only lines that share their first or their last half with another
-are looked at, for one edit leaves one half of a line as it was.
+are looked at, for one edit leaves one half of a line as it was; and only the
+words of the other half are left out in turn.  Keys that no other line has are
+most of all, so a sort drops them before anything is joined.
 
 Lines without words always stay; lines under ``min_words`` words go only when an
 equal one is earlier.  Null and empty texts have one line without words.  Rows
@@ -53,6 +55,20 @@ def half_keys(words: list[str]) -> list[int]:
     return keys
 
 
+def edited_places(n_words: int, sides: int) -> np.ndarray:
+    """Which variants can meet another line's: the whole line, then the line without each of its words.
+
+    Bit ``i`` of ``sides`` is set when the line shares ``half_keys(words)[i]``.
+    """
+    half, shorter = n_words // 2, (n_words - 1) // 2
+    found = np.zeros(n_words + 1, bool)
+    found[0] = sides & 3
+    for side, (start, end) in enumerate([(half, n_words), (0, half), (shorter, n_words), (0, shorter + 1)]):
+        if sides >> side & 1:
+            found[start + 1:end + 1] = True
+    return found
+
+
 def variants(words: list[str]) -> np.ndarray:
     """Two hashes of the whole line, then of the line without each of its words, as signed longs."""
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
@@ -90,14 +106,40 @@ def _hash_lines(min_words: int):
     return split
 
 
+def _keep_shared(*keys: str):
+    """Rows of sorted batches whose neighbour has the same keys.
+
+    The first and last row of a batch stay as well, since their neighbours are not at hand.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same = np.ones(batch.num_rows + 1, bool)
+            for key in keys:
+                values = batch[key].to_numpy()
+                same[1:-1] &= values[1:] == values[:-1]
+            yield batch.filter(pa.array(same[1:] | same[:-1]))
+
+    return keep
+
+
+def with_shared_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur more than once, and a few others; a key with very many rows spans several tasks."""
+    order = [*keys, "doc", "line"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_keep_shared(*keys), rows.schema)
+
+
 def _take_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(doc, n, " ".join(words_of(lines[n]))) for doc, text, numbers in zip(*(c.to_pylist() for c in batch.columns))
-                for lines in [(text or "").split("\n")] for n in numbers if n < len(lines)]
+        rows = []
+        for doc, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+            lines, sides = (text or "").split("\n"), {}
+            for x in wanted:
+                sides[x["line"]] = sides.get(x["line"], 0) | 1 << x["side"]
+            rows += [(doc, n, " ".join(words_of(lines[n])), shared) for n, shared in sides.items() if n < len(lines)]
         if rows:
-            ids, numbers, words = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(words, pa.string())], ["doc", "line", "words"])
+                [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.string(), pa.int32()))],
+                ["doc", "line", "words", "sides"])
 
 
 def _emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,36 +147,37 @@ def _emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            found = [variants(words.split(" ")) for words in part["words"].to_pylist()]
-            sizes = [len(v) for v in found]
-            if found:
-                rows = part.select(["doc", "line"]).take(pa.array(np.repeat(np.arange(len(found)), sizes)))
-                both = np.concatenate(found)
-                gone = np.concatenate([np.arange(-1, n - 1, dtype=np.int32) for n in sizes])
+            lines = [words.split(" ") for words in part["words"].to_pylist()]
+            places = [np.flatnonzero(edited_places(len(words), sides)) for words, sides in zip(lines, part["sides"].to_pylist())]
+            if lines:
+                rows = part.select(["doc", "line"]).take(pa.array(np.repeat(np.arange(len(lines)), [len(p) for p in places])))
+                both = np.concatenate([variants(words)[p] for words, p in zip(lines, places)])
+                gone = (np.concatenate(places) - 1).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(gone)],
                                                  ["doc", "line", "v", "w", "gone"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = [one_edit_apart(a.split(" "), b.split(" ")) for a, b in
-                zip(batch["words"].to_pylist(), batch["other_words"].to_pylist())]
-        yield batch.filter(pa.array(near, pa.bool_())).select(["doc", "line", "earlier"])
+        words = batch["words"].to_pylist()
+        near = [one_edit_apart(a.split(" "), b.split(" ")) for a, b in zip(words, batch["other_words"].to_pylist())]
+        hashes = pa.array([xxhash.xxh3_128_digest(a) for a in words], pa.binary())
+        yield pa.RecordBatch.from_arrays([hashes, batch["earlier"]], ["hash", "earlier"]).filter(pa.array(near, pa.bool_()))
 
 
 def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``doc, line, earlier`` for the first occurrences of lines that have an earlier line one edit apart.
+    """``hash, earlier`` for the lines that have an earlier line one edit apart.
 
     ``docs`` has ``doc, text``; ``distinct`` has ``at`` (document and line of
     the first occurrence) and ``keys`` for each different line.
     """
-    halves = distinct.where("keys IS NOT NULL").select("at", F.explode("keys").alias("key"))
-    shared = stored(halves.groupBy("key").count().where("count > 1").select("key"), "shared-halves")
-    wanted = (halves.join(shared, "key", "left_semi").select("at.doc", "at.line").groupBy("doc")
-              .agg(F.collect_set("line").alias("lines")))
-    lines = stored(docs.join(stored(wanted, "lines-to-compare"), "doc").select("doc", "text", "lines")
-                   .mapInArrow(_take_lines, "doc long, line int, words string"), "compared-lines")
+    halves = distinct.where("keys IS NOT NULL").select("at.doc", "at.line", F.posexplode("keys").alias("side", "key"))
+    wanted = stored(with_shared_keys(halves, "key").groupBy("doc").agg(F.collect_set(F.struct("line", "side")).alias("wanted")),
+                    "lines-to-compare")
+    lines = stored(docs.join(wanted, "doc").select("doc", "text", "wanted")
+                   .mapInArrow(_take_lines, "doc long, line int, words string, sides int"), "compared-lines")
     emitted = stored(lines.mapInArrow(_emit_variants, "doc long, line int, v long, w long, gone int"), "line-variants")
+    emitted = stored(with_shared_keys(emitted, "v", "w"), "shared-variants")
     at = F.struct("doc", "line").alias("at")
     # One word replaced: the same word is missing from both.  The earliest line of each such group is the partner.
     first = stored(emitted.where("gone >= 0").groupBy("v", "w", "gone").agg(F.min(at).alias("earlier"), F.count("*").alias("n"))
@@ -144,12 +187,11 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     whole = emitted.where("gone < 0").select("v", "w", F.struct("doc", "line").alias("short"))
     left_out = emitted.where("gone >= 0").join(whole, ["v", "w"]).select(
         F.greatest(at, "short").alias("at"), F.least(at, "short").alias("earlier"))
-    pairs = replaced.unionByName(left_out).where("earlier < at").distinct()
+    pairs = stored(replaced.unionByName(left_out).where("earlier < at").distinct(), "line-pairs")
     of = lambda name, words: lines.select(F.struct("doc", "line").alias(name), F.col("words").alias(words))
-    verified = (pairs.join(of("at", "words"), "at").join(of("earlier", "other_words"), "earlier")
-                .select("at.doc", "at.line", "earlier", "words", "other_words")
-                .mapInArrow(_verify, "doc long, line int, earlier struct<doc:long,line:int>"))
-    return verified.groupBy("doc", "line").agg(F.min("earlier").alias("earlier"))
+    return (pairs.join(of("at", "words"), "at").join(of("earlier", "other_words"), "earlier")
+            .select("earlier", "words", "other_words")
+            .mapInArrow(_verify, "hash binary, earlier struct<doc:long,line:int>"))
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -163,9 +205,8 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     at = F.struct("doc", "line")
     distinct = stored(lines.where("hash IS NOT NULL").groupBy("hash").agg(
         F.min(at).alias("at"), F.count("*").alias("n"), F.first("keys").alias("keys")), "distinct-lines")
-    near = near_lines(docs, distinct).select(F.struct("doc", "line").alias("at"), "earlier")
-    keep = stored(distinct.select("hash", "at", "n").join(near, "at", "left").where("n > 1 OR earlier IS NOT NULL")
-                  .select("hash", F.coalesce("earlier", "at").alias("keep")), "kept-lines")
+    repeated = distinct.where("n > 1").select("hash", F.col("at").alias("earlier"))
+    keep = stored(repeated.unionByName(near_lines(docs, distinct)).groupBy("hash").agg(F.min("earlier").alias("keep")), "kept-lines")
     dropped = F.when(F.col("keep") < at, F.struct("line", F.col("keep.doc").alias("keep_id"), F.col("keep.line").alias("keep_line")))
     return (lines.select("doc", "line", "hash").join(keep, "hash", "left").groupBy("doc")
             .agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list(dropped)).alias("dropped"))
