@@ -25,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "cartwheel", **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -34,26 +35,24 @@ def build_session(master: str | None = None, app_name: str = "cartwheel", **conf
     return builder.getOrCreate()
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 8,
-                           maximum: int = 50_000) -> int:
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 8) -> int:
     """A starting ``spark.sql.shuffle.partitions`` for a job reading ``input_bytes``.
 
     About one partition per ``target_bytes`` of input, so each shuffle
     partition fits an executor's memory; adaptive execution then coalesces
-    the small ones.  Capped, since shuffled data is far smaller than what is
-    read once filters and projections apply, and every extra partition costs
-    the driver map-status bookkeeping.
+    the small ones.
     """
-    return min(maximum, max(minimum, -(-input_bytes // target_bytes)))
+    return max(minimum, -(-input_bytes // target_bytes))
 
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for stored tables and checkpoints.
 
     Uses ``spark.checkpoint.dir`` when the session names one (or the parent of
-    a checkpoint folder already set on the SparkContext); otherwise the
-    session's warehouse folder, which on a cluster is shared storage as well.
-    The SparkContext checkpoint folder is set from it when still unset, so
+    a checkpoint folder already set on the SparkContext).  Without either, a
+    local session uses its warehouse folder; on a cluster that may be one
+    machine's own disk, so an error is raised instead.  The SparkContext
+    checkpoint folder is set from it when still unset, so
     ``DataFrame.checkpoint()`` works.
     """
     sc = spark.sparkContext
@@ -62,6 +61,8 @@ def shared_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         root = current.rsplit("/", 1)[0] if current else None
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + _WORK_SUBDIR
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/checkpoints")

@@ -6,8 +6,6 @@ touches, and Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +19,16 @@ RETAIL_TABLES = (
 GOODS_FLAGS = ("sale_type", "marketable", "is_gift", "is_test")
 
 
-def table_path(root: str, name: str) -> str:
-    """``root/name.parquet`` when present, else ``root/name`` (a table folder)."""
-    candidate = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root.rstrip('/')}/{name}"
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """``root/name.parquet`` when present on the root's file system, else ``root/name`` (a table folder)."""
+    folder = f"{root.rstrip('/')}/{name}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}.parquet")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return f"{folder}.parquet" if found else folder
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def typed_goods(goods: DataFrame) -> DataFrame:

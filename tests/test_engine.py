@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators.catalog import served_list_audit
 from cartwheel.operators.nearest import all_pair_scores, top_k_matches
 from cartwheel.operators.ranking import dense_index, global_row_number
 from cartwheel.sources.serving import ServingTable
@@ -162,3 +163,14 @@ def test_table_overwrite_replaces_everything(spark, scratch_dir):
     table_overwrite(stale, text, "text")
     table_overwrite(fresh, text, "text")
     assert sorted(r[0] for r in spark.read.text(text).collect()) == ["u1\tp1", "u2\tp2"]
+
+
+def test_served_list_audit_names_exactly_the_blocked_codes(spark):
+    lists = spark.createDataFrame(
+        [("clean", "000000011;000000012"), ("blocked", "000000011;000000013;000000013"), ("prefix", "0000000131"),
+         ("gift", "000000014"), ("empty", None)], "id string, goods_codes string")
+    goods = spark.createDataFrame(
+        [("000000011", 0, 0), ("000000012", None, None), ("000000013", 1, 0), ("000000013", 0, 0), ("000000014", 0, 1), (None, 1, 1)],
+        "goods_code string, is_test int, is_gift int")
+    found = served_list_audit(lists, goods).collect()
+    assert sorted(map(tuple, found)) == [("blocked", "000000013"), ("gift", "000000014")]
