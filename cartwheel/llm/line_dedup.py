@@ -8,10 +8,10 @@ an earlier one is that near.  "Earlier" is by document id, then line number,
 whether or not the earlier line stays itself.
 
 A line has one variant for each word, so two steps come first.  Equal lines are
-folded.  Then only lines that share their first or their last half with another
-are looked at, for one edit leaves one half of a line as it was; and only the
-words of the other half are left out in turn.  Keys that no other line has are
-most of all, so a sort drops them before anything is joined.
+folded.  Then only lines that share their first or their last words with another,
+up to half of the line, are looked at, for one edit leaves one end of a line as
+it was; and only the words beyond that end are left out in turn.  Keys that no
+other line has are most of all, so a sort drops them before anything is joined.
 
 Lines without words always stay; lines under ``min_words`` words go only when an
 equal one is earlier.  Null and empty texts have one line without words.  Rows
@@ -41,16 +41,22 @@ def words_of(line: str) -> list[str]:
     return line.lower().split()
 
 
-def half_keys(words: list[str]) -> list[int]:
-    """Hashes of the first and last half, as a line of this many words and of one word less.
+def end_words(n_words: int) -> int:
+    """How many words at each end of a line are hashed: 1, 2, 3, 4, 6, 8, 12, 16 and so on, half of the line at most.
 
-    A line and one with a word more meet as lines of the smaller length.
+    The steps keep most lines and those with a word less at the same number.
     """
+    half = max(1, n_words // 2)
+    power = 1 << half.bit_length() - 1
+    return power + power // 2 if half >= power + power // 2 else power
+
+
+def end_keys(words: list[str]) -> list[int]:
+    """Hashes of the first and last words; again for a line of one word less, where that has shorter ends."""
     keys = []
-    for length in (len(words), len(words) - 1):
-        first = length // 2
-        for side, half in enumerate((words[:first], words[len(words) - (length - first):])):
-            key = xxhash.xxh3_64_intdigest(" ".join(half), seed=2 * length + side)
+    for n in sorted({end_words(len(words)), end_words(len(words) - 1)}, reverse=True):
+        for side, end in enumerate((words[:n], words[-n:])):
+            key = xxhash.xxh3_64_intdigest(" ".join(end), seed=2 * n + side)
             keys.append(key - (1 << 64) if key >> 63 else key)
     return keys
 
@@ -58,12 +64,12 @@ def half_keys(words: list[str]) -> list[int]:
 def edited_places(n_words: int, sides: int) -> np.ndarray:
     """Which variants can meet another line's: the whole line, then the line without each of its words.
 
-    Bit ``i`` of ``sides`` is set when the line shares ``half_keys(words)[i]``.
+    Bit ``i`` of ``sides`` is set when the line shares ``end_keys(words)[i]``.
     """
-    half, shorter = n_words // 2, (n_words - 1) // 2
+    long, short = end_words(n_words), end_words(n_words - 1)
     found = np.zeros(n_words + 1, bool)
-    found[0] = sides & 3
-    for side, (start, end) in enumerate([(half, n_words), (0, half), (shorter, n_words), (0, shorter + 1)]):
+    found[0] = True
+    for side, (start, end) in enumerate([(long, n_words), (0, n_words - long), (short, n_words), (0, n_words - short)]):
         if sides >> side & 1:
             found[start + 1:end + 1] = True
     return found
@@ -98,7 +104,7 @@ def _hash_lines(min_words: int):
                     ids.append(doc)
                     numbers.append(number)
                     hashes.append(xxhash.xxh3_128_digest(" ".join(words)) if words else None)
-                    keys.append(half_keys(words) if len(words) >= min_words else None)
+                    keys.append(end_keys(words) if len(words) >= min_words else None)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(hashes, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64()))], ["doc", "line", "hash", "keys"])
@@ -171,8 +177,8 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     ``docs`` has ``doc, text``; ``distinct`` has ``at`` (document and line of
     the first occurrence) and ``keys`` for each different line.
     """
-    halves = distinct.where("keys IS NOT NULL").select("at.doc", "at.line", F.posexplode("keys").alias("side", "key"))
-    wanted = stored(with_shared_keys(halves, "key").groupBy("doc").agg(F.collect_set(F.struct("line", "side")).alias("wanted")),
+    ends = distinct.where("keys IS NOT NULL").select("at.doc", "at.line", F.posexplode("keys").alias("side", "key"))
+    wanted = stored(with_shared_keys(ends, "key").groupBy("doc").agg(F.collect_set(F.struct("line", "side")).alias("wanted")),
                     "lines-to-compare")
     lines = stored(docs.join(wanted, "doc").select("doc", "text", "wanted")
                    .mapInArrow(_take_lines, "doc long, line int, words string, sides int"), "compared-lines")
@@ -207,10 +213,12 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.min(at).alias("at"), F.count("*").alias("n"), F.first("keys").alias("keys")), "distinct-lines")
     repeated = distinct.where("n > 1").select("hash", F.col("at").alias("earlier"))
     keep = stored(repeated.unionByName(near_lines(docs, distinct)).groupBy("hash").agg(F.min("earlier").alias("keep")), "kept-lines")
-    dropped = F.when(F.col("keep") < at, F.struct("line", F.col("keep.doc").alias("keep_id"), F.col("keep.line").alias("keep_line")))
-    return (lines.select("doc", "line", "hash").join(keep, "hash", "left").groupBy("doc")
-            .agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list(dropped)).alias("dropped"))
-            .withColumnRenamed("doc", id_col))
+    found = F.struct("line", F.col("keep.doc").alias("keep_id"), F.col("keep.line").alias("keep_line"))
+    dropped = (lines.select("doc", "line", "hash").join(keep, "hash").where(F.col("keep") < at)
+               .groupBy("doc").agg(F.array_sort(F.collect_list(found)).alias("dropped")))
+    none = F.array().cast(dropped.schema["dropped"].dataType)
+    return (lines.groupBy("doc").agg(F.count("*").alias("n_lines")).join(dropped, "doc", "left")
+            .select(F.col("doc").alias(id_col), "n_lines", F.coalesce("dropped", none).alias("dropped")))
 
 
 def without_repeated_lines(df: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -169,6 +169,20 @@ def plain_edit_distance(a, b):
     return row[-1]
 
 
+def test_one_edit_leaves_a_shared_end_and_variant():
+    rng = random.Random(5)
+    for _ in range(3000):
+        a = rng.choices("abc", k=rng.randrange(5, 40))
+        b, at = list(a), rng.randrange(len(a))
+        b[at:at + 1] = rng.choices("abcd", k=rng.randrange(2))
+        found = []
+        keys = [line_dedup.end_keys(words) for words in (a, b)]
+        for words, own, others in zip((a, b), keys, reversed(keys)):
+            places = line_dedup.edited_places(len(words), sum(1 << i for i, k in enumerate(own) if k in others))
+            found.append({tuple(v) for v, wanted in zip(line_dedup.variants(words), places) if wanted})
+        assert found[0] & found[1]
+
+
 def test_repeated_lines(spark):
     rng = random.Random(4)
     base = [" ".join(f"w{rng.randrange(9)}" for _ in range(rng.randrange(1, 9))) for _ in range(25)]
