@@ -32,6 +32,8 @@ from cartwheel.llm.storage import stored
 from cartwheel.sources.tables import read_table
 
 MIN_WORDS = 4
+#: Size of the broadcast bit map of wanted documents: 2^20 rows of 64 bits at most.
+MARK_BITS = 1 << 26
 #: Odd multipliers of the two positional hashes of a line's words.
 _BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _INVERSES = np.array([pow(int(b), -1, 1 << 64) for b in _BASES], np.uint64)
@@ -171,6 +173,19 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([hashes, batch["earlier"]], ["hash", "earlier"]).filter(pa.array(near, pa.bool_()))
 
 
+def likely_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents whose id is in ``listed``, and perhaps others, found without moving a text.
+
+    Hashed ids mark bits of a broadcast map of fixed size.  A longer list marks
+    more of them, so more other documents pass, but no listed one is ever lost.
+    """
+    bit = F.pmod(F.xxhash64("doc"), F.lit(MARK_BITS)).alias("bit")
+    word, mark = F.expr("bit div 64").alias("word"), F.expr("shiftleft(1L, CAST(bit % 64 AS INT))")
+    marks = listed.select(bit).groupBy(word).agg(F.bit_or(mark).alias("marks"))
+    return (docs.select("*", bit).select("*", word).join(F.broadcast(marks), "word")
+            .where(F.col("marks").bitwiseAND(mark) != 0).select(docs.columns))
+
+
 def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``hash, earlier`` for the lines that have an earlier line one edit apart.
 
@@ -180,7 +195,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     ends = distinct.where("keys IS NOT NULL").select("at.doc", "at.line", F.posexplode("keys").alias("side", "key"))
     wanted = stored(with_shared_keys(ends, "key").groupBy("doc").agg(F.collect_set(F.struct("line", "side")).alias("wanted")),
                     "lines-to-compare")
-    lines = stored(docs.join(wanted, "doc").select("doc", "text", "wanted")
+    lines = stored(likely_listed(docs, wanted).join(wanted, "doc").select("doc", "text", "wanted")
                    .mapInArrow(_take_lines, "doc long, line int, words string, sides int"), "compared-lines")
     emitted = stored(lines.mapInArrow(_emit_variants, "doc long, line int, v long, w long, gone int"), "line-variants")
     emitted = stored(with_shared_keys(emitted, "v", "w"), "shared-variants")

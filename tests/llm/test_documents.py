@@ -183,6 +183,14 @@ def test_one_edit_leaves_a_shared_end_and_variant():
         assert found[0] & found[1]
 
 
+def test_listed_documents_pass(spark):
+    docs = spark.range(-5000, 5000).select(F.col("id").alias("doc"), F.lit("x").alias("text"))
+    passed = {r["doc"] for r in line_dedup.likely_listed(docs, docs.where("doc % 7 = 0").select("doc")).collect()}
+    listed = {i for i in range(-5000, 5000) if i % 7 == 0}
+    assert listed <= passed and len(passed) < len(listed) + 100
+    assert line_dedup.likely_listed(docs, docs.limit(0)).count() == 0
+
+
 def test_repeated_lines(spark):
     rng = random.Random(4)
     base = [" ".join(f"w{rng.randrange(9)}" for _ in range(rng.randrange(1, 9))) for _ in range(25)]
