@@ -75,7 +75,7 @@ def genuine(goods: DataFrame) -> DataFrame:
     return goods.where((F.col("is_gift") == 0) & (F.col("is_test") == 0))
 
 
-def _action_score(action_type: Column, weights: dict[int, int]) -> Column:
+def action_score(action_type: Column, weights: dict[int, int]) -> Column:
     case = None
     for code, score in sorted(weights.items()):
         case = F.when(action_type == code, F.lit(score)) if case is None else case.when(action_type == code, F.lit(score))
@@ -112,7 +112,7 @@ def scored_interactions(
             & (F.col("action_type") != COMMENT_TYPE)
         )
         .select("user_id", F.col("item_id").alias("g_goods_id"), "dt",
-                _action_score(F.col("action_type"), weights).alias("score"))
+                action_score(F.col("action_type"), weights).alias("score"))
         .join(g, "g_goods_id")
         .select("user_id", "product_id", "dt", "score")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import catalog as C
 from cartwheel.operators import reports as R
-from cartwheel.plans.behaviour import TYPED_GOODS_SQL, interactions
+from cartwheel.plans.behaviour import TYPED_GOODS_SQL
 from cartwheel.plans.defaults import AS_OF, POPULARITY_START, RUN_TIME
 from cartwheel.plans.reports import product_popularity_sql
 from cartwheel.sources.tables import Tables
@@ -17,7 +17,7 @@ def in_stock(t: Tables) -> DataFrame:
 
 
 def popular_goods_for(t: Tables, start, end, run_time: int) -> DataFrame:
-    popularity = R.product_popularity(interactions(t), start, end)
+    popularity = R.log_popularity(t.actions, t.order_lines, t.goods, start, end)
     return C.popular_goods(popularity, in_stock(t), t.products, run_time)
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.operators import backtest
 from cartwheel.operators import behaviour as B
 from cartwheel.operators import factorization as E
 from cartwheel.plans.behaviour import DECAYED_RATINGS_SQL, daily
-from cartwheel.plans.defaults import AS_OF, RATING_DAYS, SEED
+from cartwheel.plans.defaults import ACTIVE_DAYS, AS_OF, LIST_LENGTH, RATING_DAYS, SEED
 from cartwheel.session import work_dir
 from cartwheel.sources.tables import Tables
 
@@ -66,6 +69,14 @@ def run_als_train_implicit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _predict_rated_pairs(model, ratings)
 
 
+def run_recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What personal and popularity lists of 30 days ago would have caught of the purchases since."""
+    t = Tables(spark, tables_dir)
+    return backtest.recommendation_backtest(
+        t.actions, t.order_lines, t.goods, AS_OF - dt.timedelta(ACTIVE_DAYS), AS_OF, k=LIST_LENGTH, days=RATING_DAYS,
+        rank=12, max_iter=20, reg=0.1, seed=SEED, store=work_dir(spark, "backtest"))
+
+
 def run_als_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight ALS settings scored on validation; the winner also on test."""
     parts = E.rating_split(E.valid_ratings(Tables(spark, tables_dir).ratings), seed=SEED)

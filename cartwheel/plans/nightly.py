@@ -55,8 +55,7 @@ def publish_popular_goods(spark: SparkSession, tables_dir: str, root: str, as_of
                           days: int = RATING_DAYS) -> DataFrame:
     """Compute popular goods for ``as_of`` and publish them by merge and expiry (empty refused)."""
     t = Tables(spark, tables_dir)
-    popularity = R.product_popularity(B.scored_interactions(t.actions, t.order_lines, t.goods),
-                                      _popularity_start(as_of, days), as_of)
+    popularity = R.log_popularity(t.actions, t.order_lines, t.goods, _popularity_start(as_of, days), as_of)
     table_overwrite(popularity, f"{root}/popularity/as_of={as_of.isoformat()}")
     popularity = spark.read.parquet(f"{root}/popularity/as_of={as_of.isoformat()}")
     rows = C.popular_goods(popularity, C.in_stock_listings(t.goods, t.platforms, t.stock), t.products, run_time)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import reports as R
-from cartwheel.plans.behaviour import SCORED_INTERACTIONS_SQL, interactions
+from cartwheel.plans.behaviour import SCORED_INTERACTIONS_SQL
 from cartwheel.plans.defaults import AS_OF, POPULARITY_START, REPORT_END, REPORT_START
 from cartwheel.sources.tables import Tables
 
 
 def run_product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecayed score total per product over the 91 days ending at the as-of day."""
-    return R.product_popularity(interactions(Tables(spark, tables_dir)), POPULARITY_START, AS_OF)
+    t = Tables(spark, tables_dir)
+    return R.log_popularity(t.actions, t.order_lines, t.goods, POPULARITY_START, AS_OF)
 
 
 def run_goods_clicks_buys(spark: SparkSession, tables_dir: str) -> DataFrame:
