@@ -5,7 +5,8 @@ Three patterns find what has a known form: values assigned to names such as
 character Markov models add what has no known form.  One describes random
 strings, the other ordinary words and identifiers; a long token is reported when
 its transitions are likelier under the first by a wide enough margin, as the
-mean log-likelihood ratio.
+mean log-likelihood ratio.  Where a whole token is not random enough, its
+stretches between signs are tried, so a key is found behind a name or a path too.
 
 The models are learnt from labelled tokens; :func:`labelled_tokens` takes them
 from the texts themselves: what the patterns find is random, all other tokens
@@ -33,6 +34,9 @@ ASSIGNED_VALUE_LENGTH = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{%d,}"
+#: What a token's signs stand between, and a sign.
+PART, SIGN = r"[A-Za-z0-9]+", r"[+/_=-]"
+PIECE = "struct<start:int,end:int,value:string>"
 SHORTEST_TOKEN, SHORTEST_SAMPLE = 18, 8
 CODES = 128
 #: Mean log-likelihood ratio from which a token counts as random.
@@ -46,13 +50,20 @@ class RandomnessModel:
     ratios: str
     threshold: float = REPORT_FROM
 
-    def mean_ratio(self, token: Column) -> Column:
-        """Mean log-likelihood ratio of a token's transitions."""
+    def steps(self, token: Column) -> Column:
+        """Log-likelihood ratio of each of a token's transitions."""
         ratios = F.split(F.lit(self.ratios), ",").cast("array<double>")
         codes = _codes(token)
-        steps = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
-                           lambda a, b: F.get(ratios, a * CODES + b))
-        return F.aggregate(steps, F.lit(0.0), lambda total, x: total + x) / (F.size(codes) - 1)
+        return F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
+                          lambda a, b: F.get(ratios, a * CODES + b))
+
+    def mean_ratio(self, token: Column) -> Column:
+        """Mean log-likelihood ratio of a token's transitions."""
+        return _sum(self.steps(token)) / (F.length(token) - 1)
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x)
 
 
 def _codes(token: Column) -> Column:
@@ -97,11 +108,71 @@ def pattern_spans(text: Column) -> Column:
         F.concat(assigned, _located(text, ACCESS_KEY, "access"), _located(text, HEXADECIMAL, "hex"))))
 
 
+def _uncovered(token: Column, known: Column) -> Column:
+    """What the ``known`` spans, sorted by start, leave of a token, where it is long enough."""
+    touching = F.filter(known, lambda k: (k["start"] < token["end"]) & (token["start"] < k["end"]))
+    start = F.struct(token["start"].alias("at"), F.array().cast(f"array<{PIECE}>").alias("pieces"))
+
+    def with_piece(state: Column, end: Column) -> Column:
+        value = F.substring(token["value"], state["at"] - token["start"] + 1, end - state["at"])
+        piece = F.struct(state["at"].alias("start"), end.alias("end"), value.alias("value"))
+        return F.when(end - state["at"] >= SHORTEST_TOKEN, F.array_append(state["pieces"], piece)).otherwise(state["pieces"])
+
+    return F.aggregate(touching, start, lambda state, k: F.struct(
+        F.greatest(state["at"], k["end"]).alias("at"), with_piece(state, k["start"]).alias("pieces")),
+        lambda state: with_piece(state, token["end"]))
+
+
+def _random_stretches(piece: Column, model: RandomnessModel) -> Column:
+    """Stretches of a piece, from the start of one part between signs to the end of another, that are random.
+
+    With the threshold taken off every transition, a stretch is random when its
+    sum is not negative.  At each part's end the best start far enough back is
+    known from the running sums (``starts`` holds it and the few nearer ones), so
+    one pass finds all.  A stretch found grows as long as that raises its sum.
+    """
+    surplus = F.transform(model.steps(piece["value"]), lambda x: x - model.threshold)
+    start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("sum"), F.array().cast("array<struct<sum:double,at:int>>").alias("starts"),
+                     F.lit(None).cast("double").alias("top"), F.array().cast("array<struct<start:int,end:int>>").alias("found"))
+
+    def advance(state: Column, part: Column) -> Column:
+        """The running sums at the part's first and last character."""
+        first = state["sum"] + _sum(F.slice(surplus, state["at"] + 1, part["start"] - state["at"]))
+        last = first + _sum(F.slice(surplus, part["start"] + 1, part["end"] - part["start"] - 1))
+        starts = F.array_append(state["starts"], F.struct(first.alias("sum"), part["start"].alias("at")))
+        far = lambda s: part["end"] - s["at"] >= SHORTEST_TOKEN
+        return F.struct(last.alias("sum"), F.array_min(F.filter(starts, far)).alias("best"),
+                        F.filter(starts, lambda s: ~far(s)).alias("near"))
+
+    def decide(state: Column, part: Column, now: Column) -> Column:
+        found, best = state["found"], now["best"]
+        grows = F.coalesce(now["sum"] > state["top"], F.lit(False))
+        begins = F.coalesce(now["sum"] >= best["sum"], F.lit(False))
+        span = lambda at: F.struct(at.alias("start"), part["end"].alias("end"))
+        return F.struct(
+            (part["end"] - 1).alias("at"), now["sum"].alias("sum"),
+            F.when(grows | begins, F.slice(now["near"], 1, 0)).when(best.isNull(), now["near"])
+            .otherwise(F.array_prepend(now["near"], best)).alias("starts"),
+            F.when(grows | begins, now["sum"]).otherwise(state["top"]).alias("top"),
+            F.when(grows, F.array_append(F.slice(found, F.lit(1), F.size(found) - 1), span(F.element_at(found, -1)["start"])))
+            .when(begins, F.array_append(found, span(best["at"]))).otherwise(found).alias("found"))
+
+    def step(state: Column, part: Column) -> Column:
+        return F.element_at(F.transform(F.array(advance(state, part)), lambda now: decide(state, part, now)), 1)
+
+    return F.aggregate(_located(piece["value"], PART, "random"), start, step, lambda state: F.transform(
+        state["found"], lambda s: F.struct((piece["start"] + s["start"]).alias("start"), (piece["start"] + s["end"]).alias("end"))))
+
+
 def random_spans(text: Column, known: Column, model: RandomnessModel) -> Column:
-    """Spans of long random tokens that touch none of the ``known`` spans."""
+    """Spans of long random tokens, or of their random stretches, outside the ``known`` spans."""
     tokens = _located(F.coalesce(text, F.lit("")), TOKEN % SHORTEST_TOKEN, "random")
-    return _without_values(F.filter(tokens, lambda s: (model.mean_ratio(s["value"]) >= model.threshold) & ~F.exists(
-        known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))))
+    pieces = F.flatten(F.transform(tokens, lambda s: _uncovered(s, known)))
+    spans = F.flatten(F.transform(pieces, lambda p: F.when(
+        model.mean_ratio(p["value"]) >= model.threshold, F.array(F.struct(p["start"].alias("start"), p["end"].alias("end"))))
+        .when(p["value"].rlike(SIGN), _random_stretches(p, model)).otherwise(F.array().cast("array<struct<start:int,end:int>>"))))
+    return F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), s["end"].alias("end")))
 
 
 def labelled_tokens(df: DataFrame, text_col: str = "text", max_texts: int = 20_000) -> DataFrame:

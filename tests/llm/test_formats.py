@@ -147,6 +147,23 @@ def test_secrets(spark):
     assert got[5]["clean"] == "[secret]"
 
 
+def test_secrets_joined_to_names_and_paths(spark):
+    # All credentials here are made up.
+    key, other, access = "qX7vR2mK9pLw4TzB8nYc3HdJ", "Zt5Gk/W8sVq1Mf+6RbXj2PyN", "AKIA" + "A1" * 8
+    ordinary = "authorization configuration com/services/incoming some_ordinary_identifier images/thumbnail/large " * 50
+    path, tail = "com/services/incoming/", "/images/thumbnail/large"
+    texts = [f"authorization={key}", f"see {path}{key} é", f"é {key}{tail}", f"{path}{other}{tail}", f"{access}/{key}",
+             f"{key}/{access}/{other}", f"{key}{tail * 3}/{path * 3}{other}", path + tail]
+    docs = documents(spark, [ordinary] + [f"token={random.Random(i).randbytes(20).hex()}" for i in range(50)])
+    model = secrets.learn_randomness(secrets.labelled_tokens(docs))
+    got = {r["doc_id"]: r["clean"] for r in secrets.scan_texts(documents(spark, texts + [ordinary]), model).select(
+        "doc_id", secrets.redact(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    clean = ["authorization=[secret]", f"see {path}[secret] é", f"é [secret]{tail}", f"{path}[secret]{tail}", "[secret][secret]",
+             "[secret][secret][secret]", f"[secret]{tail * 3}/{path * 3}[secret]", path + tail]
+    assert [got[i] for i in range(len(texts))] == clean
+    assert got[len(texts)] == ordinary
+
+
 # --- archives -----------------------------------------------------------------
 
 def arc(version, pages):
