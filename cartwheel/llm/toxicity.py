@@ -2,7 +2,9 @@
 
 Texts are folded first: lower case, look-alike letters of other alphabets and
 digits standing for letters become plain Latin letters, everything between
-words becomes one blank.  An Aho-Corasick automaton then finds every lexicon
+words becomes one blank.  Since "1" is written for "i" and for "l", these two count
+as one letter in texts, lexicon entries and exception phrases.  An Aho-Corasick
+automaton then finds every lexicon
 entry in one pass over the whole text.  Entries are whole words or word
 beginnings with a weight; a hit inside an exception phrase does not count.  The
 summed weight is divided by a slowly growing function of the word count.
@@ -57,6 +59,11 @@ def fold(text: str | None) -> str:
     return f" {_BETWEEN_WORDS.sub(' ', (text or '').lower().translate(_FOLD)).strip()} "
 
 
+def one_stroke(folded: str) -> str:
+    """Folded text with "l" written as "i", the letter that "1" is folded to."""
+    return folded.replace("l", "i")
+
+
 def word_entries(folded: str) -> set[str]:
     """The lexicon entries that a folded text supports: whole words and word beginnings."""
     found = set()
@@ -82,10 +89,11 @@ class ToxicityModel:
     def automaton(self) -> ahocorasick.Automaton:
         if self._automaton is None:
             self._automaton = ahocorasick.Automaton()
-            for entry, weight in self.weights.items():
-                self._automaton.add_word(entry, (len(entry), weight))
+            # Of entries that become equal, the heaviest stays.
+            for entry, weight in sorted(self.weights.items(), key=lambda x: x[1]):
+                self._automaton.add_word(one_stroke(entry), (len(entry), weight))
             for phrase in self.exceptions:
-                folded = fold(phrase)
+                folded = one_stroke(fold(phrase))
                 self._automaton.add_word(folded, (len(folded), None))
             self._automaton.make_automaton()
         return self._automaton
@@ -94,7 +102,7 @@ class ToxicityModel:
         """Summed entry weights outside exception phrases, normalised by length."""
         if not self.weights:
             return 0.0
-        folded = fold(text)
+        folded = one_stroke(fold(text))
         hits, excused = [], []
         for end, (length, weight) in self.automaton().iter(folded):
             span = (end - length + 1, end)
@@ -149,7 +157,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            counts[toxic].update(word_entries(fold(text)))
+            counts[toxic].update(word_entries(one_stroke(fold(text))))
         entries = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(entries, pa.string()), pa.array([counts[1][e] for e in entries], pa.int64()),

@@ -43,6 +43,20 @@ def test_exceptions_and_length():
     assert model.score("idiots") == pytest.approx(toxicity.PREDICT_FROM, abs=0.01)
 
 
+def test_one_written_for_l():
+    model = toxicity.ToxicityModel({" clown ": 5.0, " loser ": 5.0, " worthl": 5.0, " idiot ": 5.0}, ["clown fish"], cut=5.0)
+    for disguised, plain in (("c1own", "clown"), ("1oser", "loser"), ("worth1ess", "worthless"), ("1d1ot", "idiot")):
+        assert model.score(disguised) == model.score(plain) >= toxicity.PREDICT_FROM - 0.01
+    assert model.weight("c1own fish") == model.weight("clown f1sh") == 0
+
+
+def test_disguise_of_learnt_words(spark):
+    texts = [f"plain words {i} " + "blorgle" * (i % 4 == 0) for i in range(80)]
+    docs = documents(spark, texts)
+    model = toxicity.learn_lexicon(docs, spark.createDataFrame([(i + 1, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int"))
+    assert model.score("b1org1e") == model.score("blorgle") >= toxicity.PREDICT_FROM > model.score("plain words")
+
+
 def test_toxicity_learns_and_keeps_columns(spark):
     rng = random.Random(1)
     words = [f"word{i}" for i in range(60)]
