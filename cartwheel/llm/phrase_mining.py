@@ -7,8 +7,8 @@ least one of them, however the texts are dealt.  The union of all shards'
 phrases is then counted over the whole corpus.
 
 A shard may be of any size, since it is mined by a distributed aggregation, one
-phrase length after the other: a phrase counts only where both phrases of one
-word less were frequent.  Up to there phrases are 64-bit hashes, and those found
+phrase length after the other: first words, then pairs of frequent words, then
+longer phrases of frequent pairs.  Up to there phrases are 64-bit hashes, and those found
 mark bits of a broadcast map of fixed size.  Phrases that share their bits with
 others only cost a needless count, for the last count is by the words
 themselves and drops what lacks support.
@@ -39,14 +39,15 @@ from cartwheel.sources.tables import read_table
 
 MOST_WORDS, SUPPORT, TOP = 5, 100, 2000
 SHARDS = 16
+#: Phrase lengths mined in one pass; frequent pairs leave few longer phrases to look at.
+MINED_TOGETHER = (range(1, 2), range(2, 3), range(3, MOST_WORDS + 1))
 #: The map of frequent phrases has 2^27 bits, as 2^21 numbers; a phrase marks two.
 MARK_BITS = 27
 #: Text looked at together.
 CHUNK_BYTES = 16 << 20
 
-BLANKS, MARKS = b" \t", b".,;:!?\n\x0b\x0c\r"
-_KIND = np.zeros(256, np.uint8)
-_KIND[list(BLANKS)], _KIND[list(MARKS)] = 1, 2
+#: By byte: 1 for blanks between words, 2 for marks that end a piece, 0 for all others.
+KINDS = bytes(1 if c in b" \t" else 2 if c in b".,;:!?\n\x0b\x0c\r" else 0 for c in range(256))
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -62,13 +63,18 @@ class Words:
 
     def __init__(self, texts: list[bytes], groups: list[str]):
         self.data = b"\n".join(texts).lower() + b"\n" + bytes(8)
-        kinds = _KIND[np.frombuffer(self.data, np.uint8)[:-8]]
-        edges = np.flatnonzero(np.diff((kinds == 0).view(np.int8), prepend=0))
+        kinds = np.frombuffer((b"\n" + self.data[:-8]).translate(KINDS), np.uint8)
+        inside = kinds == 0
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.piece = np.append(np.searchsorted(np.flatnonzero(kinds == 2), self.starts), -1)
-        self.groups = groups
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-        self.text = np.searchsorted(np.cumsum(sizes), self.starts, "right")
+        n = len(self.starts)
+        # The number of each word's piece; none behind the last word.
+        new = np.zeros(n + 1, np.int32)
+        new[np.searchsorted(self.starts, np.flatnonzero(kinds[1:] == 2))] = 1
+        self.piece = np.cumsum(new, dtype=np.int32)
+        self.piece[n] = -1
+        first = np.searchsorted(self.starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        self.groups, self.text = groups, np.repeat(np.arange(len(texts)), np.diff(first))
         seeds = {g: xxhash.xxh3_64_intdigest(g) for g in set(groups)}
         self.hashes = self._hash(np.array([seeds[g] for g in groups], np.uint64)[self.text])
 
@@ -85,18 +91,20 @@ class Words:
             at, left = at[left > 8], left[left > 8] - 8
         return hashes
 
-    def phrases(self, marks: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length: the phrases that consist of marked shorter ones, as first word and hash."""
+    def phrases(self, marks: np.ndarray, marked: int, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size up to ``most``: the phrases whose parts of up to ``marked`` words are marked, as first word and hash."""
         at, hashes = np.arange(len(self.starts)), self.hashes
-        for size in range(1, MOST_WORDS + 1):
+        for size in range(1, most + 1):
+            if size > 1:  # a word more, where the phrase that starts with the next word was found too
+                starts = np.zeros(len(self.starts) + 1, bool)
+                starts[at] = True
+                longer = starts[at + 1] & (self.piece[at] == self.piece[np.minimum(at + size - 1, len(self.starts))])
+                at, hashes = at[longer], hashes[longer]
+                hashes = mixed(hashes * np.uint64(3) + self.hashes[at + size - 1])
+            if size <= marked:
+                found = is_marked(marks, hashes)
+                at, hashes = at[found], hashes[found]
             yield size, at, hashes
-            marked = is_marked(marks, hashes)
-            at, hashes = at[marked], hashes[marked]
-            starts = np.zeros(len(self.starts) + 1, bool)
-            starts[at] = True
-            longer = starts[at + 1] & (self.piece[at] == self.piece[np.minimum(at + size, len(self.starts))])
-            at, hashes = at[longer], hashes[longer]
-            hashes = mixed(hashes * np.uint64(3) + self.hashes[at + size])
 
     def phrase(self, first: int, size: int) -> bytes:
         """The words, one blank between them."""
@@ -136,12 +144,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         yield Words(texts, groups)
 
 
-def _mine(size: int, shards: int, marks: Broadcast):
+def _mine(sizes: range, shards: int, marks: Broadcast):
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for words in _chunks(batches):
-            hashes = next(h for n, _, h in words.phrases(marks.value) if n == size)
-            hashes, n = np.unique(hashes, return_counts=True)
+            found = [h for size, _, h in words.phrases(marks.value, sizes[0] - 1, sizes[-1]) if size in sizes]
+            hashes, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(n), shard, np.int32)), pa.array(hashes.view(np.int64)), pa.array(n)], ["shard", "hash", "n"])
 
@@ -154,10 +162,9 @@ def _count(marks: Broadcast):
             # The phrase of no words occurs at every word.
             texts, n = np.unique(words.text, return_counts=True)
             rows = [([words.groups[i] for i in texts], [b""] * len(n), 0, n)]
-            for size, at, hashes in words.phrases(marks.value):
-                marked = is_marked(marks.value, hashes)
-                first, n = np.unique(hashes[marked], return_index=True, return_counts=True)[1:]
-                first = at[marked][first]
+            for size, at, hashes in words.phrases(marks.value, MOST_WORDS, MOST_WORDS):
+                first, n = np.unique(hashes, return_index=True, return_counts=True)[1:]
+                first = at[first]
                 rows.append(([words.groups[i] for i in words.text[first]], [words.phrase(i, size) for i in first], size, n))
             for groups, phrases, size, n in rows:
                 yield pa.RecordBatch.from_arrays(
@@ -177,8 +184,8 @@ def frequent_phrases(df: DataFrame, group_col: str, text_col: str = "text", supp
     texts = df.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("group"),
                       F.coalesce(text_col, F.lit("")).alias("text"))
     marks = np.zeros(1 << MARK_BITS - 6, np.uint64)
-    for size in range(1, MOST_WORDS + 1):
-        mined = texts.mapInArrow(_mine(size, shards, spark.sparkContext.broadcast(marks)), "shard int, hash long, n long")
+    for sizes in MINED_TOGETHER:
+        mined = texts.mapInArrow(_mine(sizes, shards, spark.sparkContext.broadcast(marks)), "shard int, hash long, n long")
         add_marks(marks, mined.groupBy("shard", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-support // shards)))
     counted = texts.mapInArrow(_count(spark.sparkContext.broadcast(marks)), "group string, phrase string, words int, n long")
     return counted.groupBy("group", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | (F.col("words") == 0))
