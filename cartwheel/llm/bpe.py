@@ -19,13 +19,14 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.sources.tables import read_table
@@ -205,6 +206,25 @@ def encoder_for(vocabulary: str) -> BytePairEncoder:
     return BytePairEncoder(vocabulary)
 
 
+@lru_cache(maxsize=2)
+def text_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, by a compiled encoder with the same vocabulary.
+
+    That encoder gives up on very long runs of white space; such texts are
+    encoded by :class:`BytePairEncoder`.
+    """
+    known = encoder_for(vocabulary)
+    compiled = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=known.ids, special_tokens=known.added)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return compiled.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(next(known.encode_batch([text])), np.uint32)
+
+    return encode
+
+
 #: Texts encoded at a time, so that a batch of long ones needs little memory.
 TEXTS_AT_ONCE = 256
 

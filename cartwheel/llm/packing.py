@@ -23,11 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm.bpe import WORD_PATTERN, encoder_for, vocabulary_text
+from cartwheel.llm.bpe import text_encoder, vocabulary_text
 from cartwheel.sources.tables import read_table
 
 SEQUENCE_TOKENS, END_TOKEN = 2048, 1
@@ -122,8 +121,7 @@ def _pack(df: DataFrame, id_col: str, text_col: str, vocabulary_path: str | None
     names = [id_col, "start", "length", column, "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder_for(vocabulary.value)
-        encoding = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=known.ids, special_tokens=known.added)
+        encode = text_encoder(vocabulary.value)
         packer = Packer(TaskContext.get().partitionId() << 33, size)
         ids_of = None
 
@@ -138,8 +136,7 @@ def _pack(df: DataFrame, id_col: str, text_col: str, vocabulary_path: str | None
         for batch in batches:
             ids_of = batch[id_col].type
             for key, text in zip(batch[id_col].to_pylist(), batch[text_col]):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ready += packer.add(key, np.append(ids, END_TOKEN).astype("<u4"))
+                ready += packer.add(key, np.append(encode(text.as_py() or ""), END_TOKEN).astype("<u4"))
                 if len(ready) > 2000:
                     yield rows(ready)
                     ready = []
