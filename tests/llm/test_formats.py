@@ -48,14 +48,30 @@ def test_compatible_pairs_are_those_that_encode_to_themselves():
     encoder = bpe.BytePairEncoder(bpe.vocabulary_text())
     rng = np.random.default_rng(1)
     a, b = rng.integers(0, 3000, (2, 4000))
-    want = [encoder.merge(encoder.bytes_of[x] + encoder.bytes_of[y]) == [x, y] for x, y in zip(a.tolist(), b.tolist())]
+    joined = encoder.merge([encoder.bytes_of[x] + encoder.bytes_of[y] for x, y in zip(a.tolist(), b.tolist())])
+    want = [tokens == [x, y] for tokens, x, y in zip(joined, a.tolist(), b.tolist())]
     assert encoder.compatible(a, b).tolist() == want and 0 < sum(want) < len(want)
 
 
 def test_long_words_merge_alike():
     encoder = bpe.BytePairEncoder(bpe.vocabulary_text())
-    for word in (b"abab" * 90, b"thethe" * 70, b"=" * 400):
-        assert encoder.merge(word) == encoder._merge_by_rank([encoder.ids[word[i:i + 1]] for i in range(len(word))])
+    words = [b"abab" * 90, b"thethe" * 70, b"", b"=" * 400, b"q"]
+    assert encoder.merge(words) == list(map(encoder._merge_long, words))
+
+
+def test_longest_matches_equal_a_plain_search():
+    encoder = bpe.BytePairEncoder(bpe.vocabulary_text())
+    words = [b"unbelievably", b"", "日本語 naïve".encode(), b"q" * 30, b" internationally", b"\xff\x00zzz"]
+    want = []
+    for word in words:
+        tokens = []
+        while word:
+            size = next(n for n in range(len(word), 0, -1) if word[:n] in encoder.ids)
+            tokens.append(encoder.ids[word[:size]])
+            word = word[size:]
+        want.append(tokens)
+    tokens, sizes = encoder.longest_matches(words)
+    assert [x.tolist() for x in np.split(tokens, np.cumsum(sizes)[:-1])] == want
 
 
 # --- packing ------------------------------------------------------------------
