@@ -24,7 +24,7 @@ no words.  A null group counts as ``und``.  Repeated rows count each time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,7 @@ MINED_TOGETHER = (range(1, 2), range(2, 3), range(3, MOST_WORDS + 1))
 #: The map of frequent phrases has 2^27 bits, as 2^21 numbers; a phrase marks two.
 MARK_BITS = 27
 #: Text looked at together.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 #: By byte: 1 for blanks between words, 2 for marks that end a piece, 0 for all others.
 KINDS = bytes(1 if c in b" \t" else 2 if c in b".,;:!?\n\x0b\x0c\r" else 0 for c in range(256))
@@ -129,49 +129,49 @@ def add_marks(marks: np.ndarray, found: DataFrame) -> None:
     marks[words["at"].to_numpy()] |= words["bits"].to_numpy().view(np.uint64)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    """The words of the texts, up to ``CHUNK_BYTES`` at a time."""
-    texts, groups, size = [], [], 0
-    for batch in batches:
-        for group, text in zip(batch["group"].to_pylist(), batch["text"].cast(pa.binary())):
-            groups.append(group)
-            texts.append(text.as_py())
-            size += len(texts[-1])
-            if size >= CHUNK_BYTES:
-                yield Words(texts, groups)
-                texts, groups, size = [], [], 0
-    if texts:
-        yield Words(texts, groups)
+def _by_chunk(work: Callable[[Words], Iterator[pa.RecordBatch]]):
+    """Apply ``work`` to the words of up to ``CHUNK_BYTES`` of text at a time; only one chunk's are in memory."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, groups, size = [], [], 0
+        for batch in batches:
+            for group, text in zip(batch["group"], batch["text"]):
+                groups.append(group.as_py())
+                texts.append(text.as_buffer().to_pybytes())
+                size += len(texts[-1])
+                if size >= CHUNK_BYTES:
+                    yield from work(Words(texts, groups))
+                    texts, groups, size = [], [], 0
+        if texts:
+            yield from work(Words(texts, groups))
+
+    return run
 
 
 def _mine(sizes: range, shards: int, marks: Broadcast):
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() % shards
-        for words in _chunks(batches):
-            found = [h for size, _, h in words.phrases(marks.value, sizes[0] - 1, sizes[-1]) if size in sizes]
-            hashes, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(n), shard, np.int32)), pa.array(hashes.view(np.int64)), pa.array(n)], ["shard", "hash", "n"])
+    def mine(words: Words) -> Iterator[pa.RecordBatch]:
+        found = [h for size, _, h in words.phrases(marks.value, sizes[0] - 1, sizes[-1]) if size in sizes]
+        hashes, n = np.unique(np.concatenate(found), return_counts=True)
+        shard = np.full(len(n), TaskContext.get().partitionId() % shards, np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(hashes.view(np.int64)), pa.array(n)], ["shard", "hash", "n"])
 
-    return mine
+    return _by_chunk(mine)
 
 
 def _count(marks: Broadcast):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _chunks(batches):
-            # The phrase of no words occurs at every word.
-            texts, n = np.unique(words.text, return_counts=True)
-            rows = [([words.groups[i] for i in texts], [b""] * len(n), 0, n)]
-            for size, at, hashes in words.phrases(marks.value, MOST_WORDS, MOST_WORDS):
-                first, n = np.unique(hashes, return_index=True, return_counts=True)[1:]
-                first = at[first]
-                rows.append(([words.groups[i] for i in words.text[first]], [words.phrase(i, size) for i in first], size, n))
-            for groups, phrases, size, n in rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(groups, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                     pa.array(np.full(len(n), size, np.int32)), pa.array(n)], ["group", "phrase", "words", "n"])
-
-    return count
+    def rows(words: Words, texts: np.ndarray, phrases: list[bytes], size: int, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([words.groups[i] for i in texts], pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+             pa.array(np.full(len(n), size, np.int32)), pa.array(n)], ["group", "phrase", "words", "n"])
+
+    def count(words: Words) -> Iterator[pa.RecordBatch]:
+        # The phrase of no words occurs at every word.
+        texts, n = np.unique(words.text, return_counts=True)
+        yield rows(words, texts, [b""] * len(n), 0, n)
+        for size, at, hashes in words.phrases(marks.value, MOST_WORDS, MOST_WORDS):
+            first, n = np.unique(hashes, return_index=True, return_counts=True)[1:]
+            yield rows(words, words.text[at[first]], [words.phrase(i, size) for i in at[first]], size, n)
+
+    return _by_chunk(count)
 
 
 def frequent_phrases(df: DataFrame, group_col: str, text_col: str = "text", support: int = SUPPORT,
