@@ -29,14 +29,14 @@ def order_baskets(actions: DataFrame, order_lines: DataFrame, goods: DataFrame)
     )
 
 
-def _range_baskets(baskets: DataFrame, start, end) -> DataFrame:
+def range_baskets(baskets: DataFrame, start, end) -> DataFrame:
     """Distinct (order_id, product_id) of the day range: an order on two days counts once."""
     return time_range_scan(baskets, "dt", start=start, end=end).select("order_id", "product_id").distinct()
 
 
 def item_frequencies(baskets: DataFrame, start=None, end=None) -> DataFrame:
     """Orders per product (``n_a``) and the total number of orders (``n``) on every row."""
-    b = _range_baskets(baskets, start, end)
+    b = range_baskets(baskets, start, end)
     per_item = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_a"))
     # The order total is a scalar subquery: computed once, attached as a value.
     total = b.agg(F.count_distinct("order_id").alias("n")).scalar()
@@ -50,7 +50,7 @@ def pair_counts(baskets: DataFrame, start=None, end=None) -> DataFrame:
     aggregation then shrinks them before the shuffle on the pair.  A very large
     order is a skewed join key, which adaptive execution splits across tasks.
     """
-    b = _range_baskets(baskets, start, end)
+    b = range_baskets(baskets, start, end)
     left = b.select("order_id", F.col("product_id").alias("a"))
     right = b.select("order_id", F.col("product_id").alias("b"))
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import baskets as F_
 from cartwheel.operators.catalog import eligible_goods, sold_out_listings
+from cartwheel.operators.product_sets import frequent_product_sets
 from cartwheel.plans.catalogue import BANDS_SQL, SELLABLE_SQL, SOLD_OUT_LISTINGS_SQL, uuid3_sql
 from cartwheel.plans.defaults import BASKET_END, BASKET_START, RUN_TIME
 from cartwheel.session import work_dir
@@ -44,6 +45,11 @@ def run_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return F_.pair_counts(baskets(Tables(spark, tables_dir)), BASKET_START, BASKET_END)
 
 
+def run_frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more products often bought in one order, over the basket range."""
+    return frequent_product_sets(baskets(Tables(spark, tables_dir)), BASKET_START, BASKET_END)
+
+
 def run_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed also-bought rules with support, confidence and lift, stored and read back."""
     path = work_dir(spark, "association_rules")
