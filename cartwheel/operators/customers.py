@@ -47,32 +47,35 @@ def abandoned_carts(actions: DataFrame, order_lines: DataFrame, goods: DataFrame
             .select("user_id", "goods_id", "product_id", "platform_type", "goods_code", "last_ts", "times"))
 
 
+def first_orders(actions: DataFrame) -> DataFrame:
+    """``order_id, ts, action_id, user_id, platform_id`` of every order by a known user; of several logs the earliest counts."""
+    order = F.struct(F.col("ts").isNull().alias("timeless"), "ts", "action_id", "user_id", "platform_id")
+    return (actions.where((F.col("action_type") == PURCHASE_TYPE) & F.col("user_id").isNotNull())
+            .groupBy(F.col("item_id").alias("order_id")).agg(F.min(order).alias("first"))
+            .select("order_id", "first.ts", "first.action_id", "first.user_id", "first.platform_id"))
+
+
 def purchase_attribution(actions: DataFrame, order_lines: DataFrame, goods: DataFrame) -> DataFrame:
     """Every sold order line with the buyer's last earlier touch of the same product.
 
     An order logged more than once counts at its earliest time.  Touches and
     sales of a user and product are walked through once in time order, so no
     sale is ever paired with all touches before it.  A line without an earlier
-    touch keeps NULLs.
+    touch keeps NULLs.  Touches without a time get no credit.
     """
     products = goods.select("goods_id", "product_id")
-    orders = (
-        actions.where((F.col("action_type") == PURCHASE_TYPE) & F.col("user_id").isNotNull())
-        .groupBy(F.col("item_id").alias("order_id"))
-        .agg(F.min(F.struct("ts", "action_id", "user_id", "platform_id")).alias("first"))
-    )
     touch = F.struct("action_id", F.col("ts").alias("touch_ts"), F.col("action_type").alias("touch_type"),
                      F.col("platform_id").alias("touch_platform_id"))
     touches = (
-        actions.where(F.col("action_type").isin(*TOUCH_TYPES) & F.col("user_id").isNotNull())
+        actions.where(F.col("action_type").isin(*TOUCH_TYPES) & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
         .select("user_id", F.col("item_id").alias("goods_id"), "ts", touch.alias("touch"))
         .join(products, "goods_id")
         .groupBy("user_id", "product_id", "ts").agg(F.max("touch").alias("touch"))
     )
     sold = (
         order_lines.select("line_id", "order_id", "goods_id").distinct()
-        .join(products, "goods_id").join(orders, "order_id")
-        .select("line_id", "product_id", "first.user_id", "first.ts", F.col("first.platform_id").alias("sold_platform_id"))
+        .join(products, "goods_id").join(first_orders(actions), "order_id")
+        .select("line_id", "product_id", "user_id", "ts", F.col("platform_id").alias("sold_platform_id"))
     )
     # Of one moment, sales come first: a touch must be earlier than the sale.
     so_far = (Window.partitionBy("user_id", "product_id").orderBy("ts", F.col("line_id").isNull())
