@@ -1,11 +1,11 @@
 """Taking in the behaviour log as a stream.
 
 Each action is stored once, under the day that it arrived in; rows without a
-usable type or item are set aside with the reason.  A batch looks for copies in
-what earlier batches stored for its own days, so nothing has to be kept in the
-stream's state and no copy or late row is ever too late.  A batch writes its own
-folder and replaces it when it runs again, so a restart neither loses nor
-doubles rows.
+usable type or item are set aside with the reason.  The stream's state has the
+ids of all actions so far, spread over its partitions, so a copy is never stored
+again, however late it comes and whatever day it carries, and a batch never reads
+what earlier ones stored.  A batch writes its own folder and replaces it when it
+runs again, so a restart neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -48,17 +48,11 @@ def take_in(spark: SparkSession, source: str, root: str, checkpoint: str, schema
     no_rows(spark, schema).write.mode("append").partitionBy("batch", "usable", "dt").parquet(root)
 
     def store(batch: DataFrame, number: int) -> None:
-        rows = with_reason(batch.dropDuplicates(["action_id"])).withColumn("usable", F.col("reason").isNull()).persist()
-        first, last = rows.agg(F.min("dt"), F.max("dt")).first()
-        if first is not None:
-            earlier = (read_intake(spark, root, schema).where((F.col("batch") < number) & F.col("dt").between(first, last))
-                       .select("dt", "action_id"))
-            (rows.join(earlier, ["dt", "action_id"], "left_anti").write.mode("overwrite")
-             .partitionBy("usable", "dt").parquet(f"{root}/batch={number}"))
-        rows.unpersist()
+        (with_reason(batch).withColumn("usable", F.col("reason").isNull())
+         .write.mode("overwrite").partitionBy("usable", "dt").parquet(f"{root}/batch={number}"))
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    (stream.dropDuplicates(["action_id"]).writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
      .trigger(availableNow=True).start().awaitTermination())
 
 

@@ -72,3 +72,17 @@ def test_intake_in_batches_and_after_a_restart(spark, scratch_dir):
                  for r in action_intake.read_intake(spark, f"{root}/actions", frame.schema).collect())
     assert got == [("a1", None, day, "g1", True), ("a2", "type", day, "g1", False), ("a3", "item", day, " \t", False),
                    ("a4", None, day + dt.timedelta(3), "g1", True), ("a5", None, day - dt.timedelta(9), "g1", True)]
+
+
+def test_intake_of_copies_under_another_day_and_of_rows_without_one(spark, scratch_dir):
+    # Made-up actions: one delivered again under another day, and a batch in which no row has a day.
+    day, at = dt.date(2026, 7, 1), dt.datetime(2026, 7, 1, 12)
+    row = lambda n, arrived: (f"a{n}", "u", 1, "g1", "p", at, arrived)
+    schema = "action_id string, user_id string, action_type int, item_id string, platform_id string, ts timestamp, dt date"
+    source, root = f"{scratch_dir}/days-source", f"{scratch_dir}/days-intake"
+    for rows in ([row(1, day)], [row(1, day + dt.timedelta(9)), row(2, day)], [row(3, None), row(4, None), row(1, None)]):
+        frame = spark.createDataFrame(rows, schema)
+        frame.coalesce(1).write.mode("append").parquet(source)
+        action_intake.take_in(spark, source, f"{root}/actions", f"{root}/checkpoint", frame.schema)
+    got = sorted((r["action_id"], r["dt"]) for r in action_intake.read_intake(spark, f"{root}/actions", frame.schema).collect())
+    assert got == [("a1", day), ("a2", day), ("a3", None), ("a4", None)]
