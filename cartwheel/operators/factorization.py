@@ -231,6 +231,8 @@ def als_grid_search(spark: SparkSession, split_ratings: DataFrame, grid=DEFAULT_
     test_rmse = rating_rmse(best[2].predict(test), test).first()["rmse"] if best else None
     rows = [(r, g, i, v, idx == best_idx, test_rmse if idx == best_idx else None)
             for idx, (r, g, i, v) in enumerate(trials)]
+    for frame in (train, validation, test, parts):
+        frame.unpersist()
     schema = "rank int, reg double, iterations int, validation_rmse double, best boolean, test_rmse double"
     table = spark.createDataFrame(rows, schema)
     return table, (best[2] if best else None), test_rmse

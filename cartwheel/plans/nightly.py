@@ -67,7 +67,7 @@ def publish_catalog(spark: SparkSession, tables_dir: str, root: str, run_time: i
     """Publish the goods catalogue by merge and expiry."""
     t = Tables(spark, tables_dir)
     rows = C.goods_catalog(goods if goods is not None else t.goods, t.products, t.platforms, run_time, with_business)
-    return ServingTable(spark, f"{root}/serving/goods").publish(rows, run_time, prefer=catalog_preference())
+    return ServingTable(spark, f"{root}/serving/goods").publish(rows, run_time, prefer=catalog_preference(with_business))
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, as_of=AS_OF, run_time: int = RUN_TIME,

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators import nearest
 from cartwheel.operators.catalog import served_list_audit
 from cartwheel.operators.nearest import all_pair_scores, top_k_matches
 from cartwheel.operators.ranking import dense_index, global_row_number
@@ -138,6 +139,58 @@ def test_serving_table_publish(spark, scratch_dir):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
 
 
+def versions(folder):
+    return sorted(name for name in os.listdir(folder) if name.startswith("v-"))
+
+
+SERVED = "id string, score bigint, goods_code string, create_time bigint"
+
+
+def test_publish_beside_another_one(spark, scratch_dir, monkeypatch):
+    table = ServingTable(spark, f"{scratch_dir}/contested")
+    rows = lambda *ids: spark.createDataFrame([(i, 1, "x", 5) for i in ids], SERVED)
+    commit = ServingTable._commit
+
+    def after_another(self, number, version):
+        # While this publish is about to commit, another one does.
+        monkeypatch.setattr(ServingTable, "_commit", commit)
+        ServingTable(spark, self.path).publish(rows("other"), 5)
+        return commit(self, number, version)
+
+    monkeypatch.setattr(ServingTable, "_commit", after_another)
+    assert sorted(r["id"] for r in table.publish(rows("own"), 5).collect()) == ["other", "own"]
+    assert len(versions(table.path)) == 2 and sorted(r["id"] for r in table.read().collect()) == ["other", "own"]
+    monkeypatch.setattr(ServingTable, "_commit", lambda *_: False)
+    with pytest.raises(RuntimeError):
+        table.publish(rows("never"), 5)
+    assert len(versions(table.path)) == 2
+
+
+def test_publish_after_an_interrupted_commit(spark, scratch_dir):
+    table = ServingTable(spark, f"{scratch_dir}/interrupted")
+    table.publish(spark.createDataFrame([], SERVED), 1, allow_empty=True)
+    # What a writer leaves that stops before its rename: a version and the file that names it.
+    spark.createDataFrame([("lost", 1, "x", 2)], SERVED).write.parquet(f"{table.path}/v-000000000002-2-lost")
+    with open(f"{table.path}/_commits/v-000000000002-2-lost", "w") as file:
+        file.write("v-000000000002-2-lost")
+    out = table.publish(spark.createDataFrame([("a", 1, "x", 2)], SERVED), 2)
+    assert [r["id"] for r in out.collect()] == [r["id"] for r in table.read().collect()] == ["a"]
+
+
+def test_copies_of_the_right_side_follow_the_left_rows(spark, monkeypatch):
+    assert [nearest.left_blocks(n, 200_000) for n in (0, 400, 5_000, 10**6, 10**9)] == [1, 1, 10, 32, 5_000]
+    pairs, copies, partitions = nearest._block_pairs, [], spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(nearest, "_block_pairs", lambda *args: copies.append(args[2]) or pairs(*args))
+    side = spark.range(3000).selectExpr("id", "array(double(id), 1d) AS vector")
+    try:
+        for n in ("8", "50"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            top_k_matches(side, side.toDF("other", "vector"), left_key="id", right_key="other", vector="vector", k=2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert copies == [6, 6]
+
+
 @pytest.mark.parametrize("sep", ["\x01", "\x05", ",", " "])
 def test_delimited_separators(spark, scratch_dir, sep):
     path = f"{scratch_dir}/sep_{ord(sep)}"
