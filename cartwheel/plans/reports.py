@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.operators import reach
 from cartwheel.operators import reports as R
+from cartwheel.operators.behaviour import scored_interactions
 from cartwheel.plans.behaviour import SCORED_INTERACTIONS_SQL
-from cartwheel.plans.defaults import AS_OF, POPULARITY_START, REPORT_END, REPORT_START
+from cartwheel.plans.defaults import AS_OF, BASKET_START, POPULARITY_START, REPORT_END, REPORT_START
+from cartwheel.session import work_dir
+from cartwheel.sources.store import clustered_by_day
 from cartwheel.sources.tables import Tables
 
 
@@ -35,6 +41,16 @@ def run_category_views_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   REPORT_START, REPORT_END)
 
 
+def run_product_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per product over the last day, week, month and the whole log, from stored daily summaries."""
+    t = Tables(spark, tables_dir)
+    path = work_dir(spark, "reach")
+    summaries = reach.reach_summaries(scored_interactions(t.actions, t.order_lines, t.goods))
+    clustered_by_day(summaries).write.partitionBy("dt").parquet(path)
+    starts = [*(AS_OF - dt.timedelta(days=n - 1) for n in (1, 7, 30)), BASKET_START]
+    return reach.product_reach(spark.read.parquet(path), [(start, AS_OF) for start in starts])
+
+
 # --- DuckDB statements of the same results, over the tables as views ----------
 
 def product_popularity_sql(start: str, end: str) -> str:
