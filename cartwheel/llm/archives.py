@@ -13,8 +13,8 @@ blank lines that end every record; so archives can lie in any store.  The files
 are compressed with gzip.
 
 The records' key is a number in an HTTP header of the archived response.  A
-record without it, a damaged header line or a length beyond the file raises an
-error.  Empty payloads are kept.  An empty table gives an empty archive.
+record without it has a null key and always stays a response.  A damaged header
+line or a length beyond the file raises an error.  Empty payloads are kept.  An empty table gives an empty archive.
 """
 
 from __future__ import annotations
@@ -79,10 +79,16 @@ def header_value(head: bytes, name: str) -> str | None:
     return found[1].decode("utf-8", "replace").strip() if found else None
 
 
-def record_id(key: int) -> str:
+def record_id(key: int | str) -> str:
     return f"<urn:uuid:{uuid.uuid5(_UUIDS, str(key))}>"
 
 
+def record_key(head: bytes) -> int | None:
+    """The record's key among the HTTP headers, where it has one."""
+    key = header_value(head, KEY_HEADER)
+    return int(key) if key else None
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch["content"]:
@@ -90,7 +96,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for header, block in arc_records(content.as_py() or b""):
                 head, payload = split_response(block)
                 when = datetime.strptime(header["date"][:14], "%Y%m%d%H%M%S").replace(tzinfo=timezone.utc)
-                rows.append((int(header_value(head, KEY_HEADER)), header["url"], header["ip"],
+                rows.append((record_key(head), header["url"], header["ip"],
                              when.strftime("%Y-%m-%dT%H:%M:%SZ"), head, payload, hashlib.sha256(payload).hexdigest()))
             if rows:
                 yield pa.RecordBatch.from_arrays(
@@ -106,7 +112,8 @@ def _compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r in batch.to_pylist():
             revisit = r["refers_to"] is not None
             block = r["head"] if revisit else r["head"] + r["payload"]
-            lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {record_id(r['key'])}",
+            name = r["key"] if r["key"] is not None else f"{r['url']} {r['date']} {r['digest']}"
+            lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {record_id(name)}",
                      f"WARC-Date: {r['date']}", f"WARC-Target-URI: {r['url']}", f"WARC-IP-Address: {r['ip']}",
                      f"WARC-Payload-Digest: sha256:{r['digest']}", "Content-Type: application/http; msgtype=response"]
             if revisit:
@@ -159,7 +166,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size = len(payload) if kind == "response" else int(header_value(head, "Content-Length"))
                 digest = (hashlib.sha256(payload).hexdigest() if kind == "response"
                           else header["warc-payload-digest"].removeprefix("sha256:"))
-                rows.append((int(header_value(head, KEY_HEADER)), size, digest, kind, refers_to and int(refers_to),
+                rows.append((record_key(head), size, digest, kind, refers_to and int(refers_to),
                              header["warc-target-uri"], payload))
             if rows:
                 yield pa.RecordBatch.from_arrays(

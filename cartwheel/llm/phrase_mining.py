@@ -38,13 +38,13 @@ from cartwheel.operators.ranking import salted_join
 from cartwheel.sources.tables import read_table
 
 MOST_WORDS, SUPPORT, TOP = 5, 100, 2000
-SHARDS = 16
+SHARDS = 8
 #: Phrase lengths mined in one pass; frequent pairs leave few longer phrases to look at.
 MINED_TOGETHER = (range(1, 2), range(2, 3), range(3, MOST_WORDS + 1))
 #: The map of frequent phrases has 2^27 bits, as 2^21 numbers; a phrase marks two.
 MARK_BITS = 27
 #: Text looked at together.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 #: By byte: 1 for blanks between words, 2 for marks that end a piece, 0 for all others.
 KINDS = bytes(1 if c in b" \t" else 2 if c in b".,;:!?\n\x0b\x0c\r" else 0 for c in range(256))

@@ -175,10 +175,11 @@ def random_spans(text: Column, known: Column, model: RandomnessModel) -> Column:
         s["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), s["end"].alias("end")))
 
 
-def labelled_tokens(df: DataFrame, text_col: str = "text", max_texts: int = 20_000) -> DataFrame:
-    """``token, random`` from a random sample of about ``max_texts`` texts at most."""
+def labelled_tokens(df: DataFrame, text_col: str = "text", max_texts: int = 20_000, id_col: str = "doc_id") -> DataFrame:
+    """``token, random`` from about ``max_texts`` texts at most, picked by a hash of id and text, however the rows are stored."""
     share = min(1.0, max_texts / max(1, df.count()))
-    texts = df.select(F.coalesce(text_col, F.lit("")).alias("text")).sample(share, seed=1)
+    picked = F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 31)) < int(share * (1 << 31))
+    texts = df.where(picked).select(F.coalesce(text_col, F.lit("")).alias("text"))
     text, known = F.col("text"), "|".join((ASSIGNED, ACCESS_KEY, HEXADECIMAL))
     random = F.concat(_matches(text, ASSIGNED, 2), _matches(text, ACCESS_KEY), _matches(text, HEXADECIMAL))
     ordinary = _matches(F.regexp_replace(text, known, " "), TOKEN % SHORTEST_SAMPLE)

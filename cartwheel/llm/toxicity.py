@@ -103,16 +103,15 @@ class ToxicityModel:
         if not self.weights:
             return 0.0
         folded = one_stroke(fold(text))
-        hits, excused = [], []
-        for end, (length, weight) in self.automaton().iter(folded):
-            span = (end - length + 1, end)
+        found = sorted(self.automaton().iter(folded), key=lambda match: (-match[0], match[1][1] is not None))
+        # From the end on: an entry is excused when a phrase that ends no earlier starts no later.
+        total, excused_from = 0.0, len(folded)
+        for end, (length, weight) in found:
+            start = end - length + 1
             if weight is None:
-                excused.append(span)
-            else:
-                hits.append((*span, weight))
-        if not hits:
-            return 0.0
-        total = sum(w for start, end, w in hits if not any(a <= start and end <= b for a, b in excused))
+                excused_from = min(excused_from, start)
+            elif start < excused_from:
+                total += weight
         return total / math.log2(2 + folded.count(" ") / HALF_WEIGHT_WORDS)
 
     def score(self, text: str | None) -> float:

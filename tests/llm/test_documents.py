@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+import time
 from itertools import combinations
 
 import pytest
@@ -71,6 +73,34 @@ def test_toxicity_learns_and_keeps_columns(spark):
     assert got[401] == got[402] == (0, 0.0) and got[403][0] == 1
 
 
+def test_toxicity_matcher_equals_a_plain_search():
+    # Made-up entries and phrases that overlap in every way.
+    rng = random.Random(2)
+    model = toxicity.ToxicityModel({" aba": 1.0, " ab ": 2.0, " b ": 4.0, " bab": 8.0}, exceptions=("ab b", "b ab a", "aba"))
+
+    def plain(text):
+        places = lambda part: [(i, i + len(part)) for i in range(len(text)) if text.startswith(part, i)]
+        excused = [place for phrase in model.exceptions for place in places(toxicity.one_stroke(toxicity.fold(phrase)))]
+        return sum(weight for entry, weight in model.weights.items() for start, end in places(entry)
+                   if not any(a <= start and end <= b for a, b in excused))
+
+    totals = []
+    for _ in range(400):
+        text = " ".join(rng.choice(["a", "b", "ab", "aba", "bab"]) for _ in range(rng.randrange(1, 12)))
+        folded = toxicity.one_stroke(toxicity.fold(text))
+        totals.append(plain(folded))
+        norm = math.log2(2 + folded.count(" ") / toxicity.HALF_WEIGHT_WORDS)
+        assert model.weight(text) * norm == pytest.approx(totals[-1])
+    assert len(set(totals)) > 10
+
+
+def test_toxicity_of_long_texts_full_of_hits():
+    model = toxicity.ToxicityModel({" blorg": 1.0}, exceptions=("mild blorg",))
+    start = time.process_time()
+    assert model.weight("blorg mild blorg " * 300_000) > 0  # 5 MB, half of the hits excused
+    assert time.process_time() - start < 60
+
+
 def test_toxicity_without_labels(spark):
     docs = documents(spark, ["a b", None])
     model = toxicity.learn_lexicon(docs, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -209,6 +209,15 @@ def test_archives_round_trip(spark, scratch_dir):
         assert r["payload"] == (b"" if first else payload) and r["url"] == f"http://a/{key}"
 
 
+def test_archives_without_keys(spark, scratch_dir):
+    page = b"z" * 200
+    file = bytes(arc(1, [(4, page), (6, page), (7, page)])).replace(b"X-Record-Key: 6", b"X-Rekord-Key: 6")
+    path = f"{scratch_dir}/warc-without-keys"
+    archives.arc_to_warc(spark.createDataFrame([(file,)], "content binary"), path)
+    got = sorted((r["key"] or 0, r["record_type"], r["refers_to"]) for r in archives.read_warc(spark, path).collect())
+    assert got == [(0, "response", None), (4, "response", None), (7, "revisit", 4)]
+
+
 def test_damaged_archives_are_refused():
     good = bytes(arc(1, [(1, b"x")]))
     assert len(list(archives.arc_records(good))) == 1 and not list(archives.arc_records(b""))
