@@ -30,9 +30,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document per near-duplicate group, the one with the smallest id; documents without an id stay."""
+    """One document per near-duplicate group, the one with the smallest id.
+
+    Documents without an id stay, and so do those whose id has another text that is no near copy.
+    """
     groups = simhash_dedup.near_duplicates(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
+    dropped = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).where("copy").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
