@@ -8,7 +8,7 @@ phrases is then counted over the whole corpus.
 
 A shard may be of any size, since it is mined by a distributed aggregation, one
 phrase length after the other: first words, then pairs of frequent words, then
-longer phrases of frequent pairs.  Up to there phrases are 64-bit hashes, and those found
+longer phrases of frequent pairs.  Up to there phrases are hashes, and those found
 mark bits of a broadcast map of fixed size.  Phrases that share their bits with
 others only cost a needless count, for the last count is by the words
 themselves and drops what lacks support.
@@ -38,11 +38,13 @@ from cartwheel.operators.ranking import salted_join
 from cartwheel.sources.tables import read_table
 
 MOST_WORDS, SUPPORT, TOP = 5, 100, 2000
-SHARDS = 8
+SHARDS = 16
 #: Phrase lengths mined in one pass; frequent pairs leave few longer phrases to look at.
 MINED_TOGETHER = (range(1, 2), range(2, 3), range(3, MOST_WORDS + 1))
 #: The map of frequent phrases has 2^27 bits, as 2^21 numbers; a phrase marks two.
 MARK_BITS = 27
+#: While mining, a phrase is 40 bits of its hash, of which both marks are part; fewer bytes are shuffled then.
+MINED_BITS = 40
 #: Text looked at together.
 CHUNK_BYTES = 4 << 20
 
@@ -114,7 +116,7 @@ class Words:
 def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether both bits of each hash are set."""
     found = np.ones(len(hashes), bool)
-    for bits in (hashes, hashes >> np.uint64(MARK_BITS)):
+    for bits in (hashes, hashes >> np.uint64(MINED_BITS - MARK_BITS)):
         bits = bits & np.uint64((1 << MARK_BITS) - 1)
         found &= (marks[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
     return found
@@ -122,7 +124,7 @@ def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def add_marks(marks: np.ndarray, found: DataFrame) -> None:
     """Set both bits of every ``hash`` in ``found``; what comes to the driver is no larger than the map."""
-    bits = [F.shiftrightunsigned("hash", by).bitwiseAND((1 << MARK_BITS) - 1) for by in (0, MARK_BITS)]
+    bits = [F.shiftrightunsigned("hash", by).bitwiseAND((1 << MARK_BITS) - 1) for by in (0, MINED_BITS - MARK_BITS)]
     words = (found.select(F.explode(F.array(*bits)).alias("bit"))
              .groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit % 64 AS INT))")).alias("bits"))
              .toArrow())
@@ -150,9 +152,9 @@ def _by_chunk(work: Callable[[Words], Iterator[pa.RecordBatch]]):
 def _mine(sizes: range, shards: int, marks: Broadcast):
     def mine(words: Words) -> Iterator[pa.RecordBatch]:
         found = [h for size, _, h in words.phrases(marks.value, sizes[0] - 1, sizes[-1]) if size in sizes]
-        hashes, n = np.unique(np.concatenate(found), return_counts=True)
-        shard = np.full(len(n), TaskContext.get().partitionId() % shards, np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(hashes.view(np.int64)), pa.array(n)], ["shard", "hash", "n"])
+        hashes, n = np.unique(np.concatenate(found) & np.uint64((1 << MINED_BITS) - 1), return_counts=True)
+        shard = np.uint64(TaskContext.get().partitionId() % shards << MINED_BITS)  # above the hash
+        yield pa.RecordBatch.from_arrays([pa.array((hashes | shard).view(np.int64)), pa.array(n)], ["hash", "n"])
 
     return _by_chunk(mine)
 
@@ -185,8 +187,8 @@ def frequent_phrases(df: DataFrame, group_col: str, text_col: str = "text", supp
                       F.coalesce(text_col, F.lit("")).alias("text"))
     marks = np.zeros(1 << MARK_BITS - 6, np.uint64)
     for sizes in MINED_TOGETHER:
-        mined = texts.mapInArrow(_mine(sizes, shards, spark.sparkContext.broadcast(marks)), "shard int, hash long, n long")
-        add_marks(marks, mined.groupBy("shard", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-support // shards)))
+        mined = texts.mapInArrow(_mine(sizes, shards, spark.sparkContext.broadcast(marks)), "hash long, n long")
+        add_marks(marks, mined.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-support // shards)))
     counted = texts.mapInArrow(_count(spark.sparkContext.broadcast(marks)), "group string, phrase string, words int, n long")
     return counted.groupBy("group", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | (F.col("words") == 0))
 
