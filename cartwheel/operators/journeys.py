@@ -20,7 +20,8 @@ def purchase_days(actions: DataFrame, order_lines: DataFrame, goods: DataFrame)
         first_orders(actions).where("ts IS NOT NULL")
         .join(order_lines.select("order_id", "goods_id"), "order_id")
         .join(goods.select("goods_id", "product_id"), "goods_id")
-        .select("user_id", "product_id", F.to_date("ts").alias("day")).distinct()
+        # The UTC date, whatever the session's time zone.
+        .select("user_id", "product_id", F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86_400).cast("int")).alias("day")).distinct()
     )
 
 

@@ -83,3 +83,17 @@ def test_missing_times(spark):
     found = {r["line_id"]: (r["sold_platform_id"], r["touch_platform_id"]) for r in purchase_attribution(actions, lines, goods).collect()}
     assert found == {"l1": ("p3", "p2"), "l2": ("p5", None)}
     assert [tuple(r) for r in ordered_funnel(actions, lines, goods).collect()] == [("x", 1, 1, 1)]
+
+
+def test_purchase_days_are_utc_dates(spark):
+    actions = spark.createDataFrame([("a", "u", 0, "o", "p", 1_780_000_000)], "action_id string, user_id string, action_type int, item_id string, platform_id string, at long")
+    actions = actions.selectExpr("*", "timestamp_seconds(at) AS ts")
+    lines, goods = spark.createDataFrame([("o", "g")], "order_id string, goods_id string"), spark.createDataFrame([("g", "x")], "goods_id string, product_id string")
+    zone, days = spark.conf.get("spark.sql.session.timeZone"), set()
+    try:
+        for other in ("Pacific/Kiritimati", "Pacific/Pago_Pago"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            days.add(purchase_days(actions, lines, goods).first()["day"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == {dt.datetime.fromtimestamp(1_780_000_000, dt.timezone.utc).date()}
