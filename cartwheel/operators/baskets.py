@@ -60,6 +60,30 @@ def pair_counts(baskets: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
+def pair_count_changes(baskets: DataFrame, old: tuple, new: tuple) -> DataFrame:
+    """``a, b, change``: by how much each pair's count differs between two windows, from the orders of changed days alone.
+
+    A window is its first and last day.  An order belongs to it while any of its
+    days does, so one that also has a day in both windows changes nothing.
+    """
+    inside = lambda window: F.col("dt").between(*(F.lit(day) for day in window))
+    changed = baskets.where(inside(old) != inside(new)).select("order_id").distinct()
+    rows = (baskets.where(inside(old) | inside(new)).join(changed, "order_id", "left_semi")
+            .groupBy("order_id", "product_id").agg(F.max(inside(old)).alias("was"), F.max(inside(new)).alias("stays")))
+    side = lambda name: rows.select("order_id", F.col("product_id").alias(name), F.col("was").alias(f"was_{name}"),
+                                    F.col("stays").alias(f"stays_{name}"))
+    change = F.expr("CAST(stays_a AND stays_b AS INT) - CAST(was_a AND was_b AS INT)")
+    return (side("a").join(side("b"), "order_id").withColumn("change", change).where("a < b AND change != 0")
+            .groupBy("a", "b").agg(F.sum("change").alias("change")))
+
+
+def updated_pair_counts(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """``a, b, n_before, n_after`` of every pair counted before or after the changes."""
+    n_before = F.coalesce("n_before", F.lit(0)).cast("long")
+    return before.where("n_before > 0").join(changes, ["a", "b"], "full").select(
+        "a", "b", n_before.alias("n_before"), (n_before + F.coalesce("change", F.lit(0))).alias("n_after"))
+
+
 def _pairs_with_counts(baskets: DataFrame, start, end) -> DataFrame:
     freq = item_frequencies(baskets, start, end)
     pairs = pair_counts(baskets, start, end)

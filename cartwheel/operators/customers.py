@@ -47,10 +47,13 @@ def abandoned_carts(actions: DataFrame, order_lines: DataFrame, goods: DataFrame
             .select("user_id", "goods_id", "product_id", "platform_type", "goods_code", "last_ts", "times"))
 
 
-def first_orders(actions: DataFrame) -> DataFrame:
-    """``order_id, ts, action_id, user_id, platform_id`` of every order by a known user; of several logs the earliest counts."""
+def first_orders(actions: DataFrame, known_users: bool = True) -> DataFrame:
+    """``order_id, ts, action_id, user_id, platform_id`` of every order; of several logs the earliest counts.
+
+    With ``known_users``, actions without a user are left out.
+    """
     order = F.struct(F.col("ts").isNull().alias("timeless"), "ts", "action_id", "user_id", "platform_id")
-    return (actions.where((F.col("action_type") == PURCHASE_TYPE) & F.col("user_id").isNotNull())
+    return (actions.where((F.col("action_type") == PURCHASE_TYPE) & (F.col("user_id").isNotNull() | F.lit(not known_users)))
             .groupBy(F.col("item_id").alias("order_id")).agg(F.min(order).alias("first"))
             .select("order_id", "first.ts", "first.action_id", "first.user_id", "first.platform_id"))
 

@@ -1,6 +1,6 @@
-"""How many users products reach, over any days, from small stored summaries.
+"""How many users products reach, and which products reach the same users.
 
-One sketch per product and day stands for the users who touched it.  A sketch
+For reach over any days, one sketch per product and day stands for the users who touched it.  A sketch
 has a fixed size, however many users it covers, and sketches of several days
 combine into that of their union, so a user of many days counts once.
 """
@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.session import stored_once
+
 #: Sketches have 2^12 registers at most: an error of about 1.6%.
 SKETCH_SIZE = 12
 
@@ -30,3 +32,36 @@ def product_reach(summaries: DataFrame, ranges: Iterable[tuple[dt.date, dt.date]
     days = asked.select("*", F.explode(F.sequence("start_day", "end_day")).alias("dt"))
     return (summaries.join(F.broadcast(days), "dt").groupBy("start_day", "end_day", "product_id")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("n_users")))
+
+
+def audience_overlap(interactions: DataFrame, min_shared: int = 10, min_percent: int = 2) -> DataFrame:
+    """``a, b, n_a, n_b, n_both``: pairs of products that share ``min_shared`` users and ``min_percent`` of all their users.
+
+    All counts are exact.  Products meet at the users they share, so a user of very
+    many products would bring very many pairs.  Two products that share
+    ``min_shared`` users share one besides the ``min_shared - 1`` users of most
+    products: those few bring no pairs of their own.  Each product notes which of
+    them it has in the bits of one number, and they are counted from there.
+    """
+    if not 1 <= min_shared <= 64:
+        raise ValueError("min_shared must be from 1 to 64")
+    touched = stored_once(interactions.select("user_id", "product_id").distinct(), "audiences")
+    widest = (touched.groupBy("user_id").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "user_id").limit(min_shared - 1)
+              .select("user_id").collect())
+    bit_of = F.coalesce(*(F.when(F.col("user_id") == row["user_id"], F.lit(1 << i)) for i, row in enumerate(widest)),
+                        F.lit(0)).cast("long")
+    marked = touched.withColumn("bit", bit_of)
+    sizes = marked.groupBy("product_id").agg(F.count("*").alias("n"), F.bit_or("bit").alias("bits")).where(F.col("n") >= min_shared)
+    rest = marked.where("bit = 0").join(sizes, "product_id")
+    side = lambda name: rest.select("user_id", F.col("product_id").alias(name), F.col("n").alias(f"n_{name}"),
+                                    F.col("bits").alias(f"bits_{name}"))
+    enough = lambda shared: 100 * shared >= min_percent * (F.col("n_a") + F.col("n_b") - shared)
+    pairs = (
+        side("a").join(side("b"), "user_id")
+        # The smaller audience bounds what two products can share.
+        .where((F.col("a") < F.col("b")) & enough(F.least("n_a", "n_b")))
+        .groupBy("a", "b", "n_a", "n_b", "bits_a", "bits_b").agg(F.count("*").alias("n"))
+    )
+    both = F.col("n") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
+    return (pairs.withColumn("n_both", both).where((F.col("n_both") >= min_shared) & enough(F.col("n_both")))
+            .select("a", "b", "n_a", "n_b", "n_both"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from cartwheel.operators import baskets as F_
 from cartwheel.operators.catalog import eligible_goods, sold_out_listings
 from cartwheel.operators.product_sets import frequent_product_sets
 from cartwheel.plans.catalogue import BANDS_SQL, SELLABLE_SQL, SOLD_OUT_LISTINGS_SQL, uuid3_sql
-from cartwheel.plans.defaults import BASKET_END, BASKET_START, RUN_TIME
+from cartwheel.plans.defaults import AS_OF, BASKET_END, BASKET_START, RATING_DAYS, RUN_TIME
 from cartwheel.session import work_dir
 from cartwheel.sources.serving import ServingTable
 from cartwheel.sources.store import clustered_by_day, partition_overwrite, table_overwrite
@@ -50,6 +52,40 @@ def run_frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame
     return frequent_product_sets(baskets(Tables(spark, tables_dir)), BASKET_START, BASKET_END)
 
 
+def pair_count_refresh(spark: SparkSession, store: str, counts: str, old: tuple[dt.date, dt.date],
+                       new: tuple[dt.date, dt.date]) -> DataFrame:
+    """Bring the pair counts that end with ``old`` up to date for ``new``, and return both counts of every pair.
+
+    ``store`` holds order baskets by day, ``counts`` one folder of counts for each
+    window.  Where the old window has no counts yet, run ``store_pair_counts``
+    first.  A repeated run writes the same counts again.
+    """
+    before = spark.read.parquet(_counts_of(counts, old)).select("a", "b", F.col("n_after").alias("n_before"))
+    changes = F_.pair_count_changes(spark.read.parquet(store), old, new)
+    table_overwrite(F_.updated_pair_counts(before, changes), _counts_of(counts, new))
+    return spark.read.parquet(_counts_of(counts, new))
+
+
+def store_pair_counts(spark: SparkSession, store: str, counts: str, window: tuple[dt.date, dt.date]) -> None:
+    """Count the pairs of a whole window, as the start for later refreshes."""
+    table_overwrite(F_.pair_counts(spark.read.parquet(store), *window).withColumnRenamed("n_ab", "n_after"), _counts_of(counts, window))
+
+
+def _counts_of(counts: str, window: tuple[dt.date, dt.date]) -> str:
+    return f"{counts}/window={window[0].isoformat()}_{window[1].isoformat()}"
+
+
+def run_pair_count_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair counts of 90 days moved on by a week, with the counts before and after."""
+    root = work_dir(spark, "pair_counts")
+    store, counts = f"{root}/baskets", f"{root}/counts"
+    clustered_by_day(baskets(Tables(spark, tables_dir))).write.partitionBy("dt").parquet(store)
+    new = (AS_OF - dt.timedelta(days=RATING_DAYS - 1), AS_OF)
+    old = tuple(day - dt.timedelta(days=7) for day in new)
+    store_pair_counts(spark, store, counts, old)
+    return pair_count_refresh(spark, store, counts, old, new)
+
+
 def run_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed also-bought rules with support, confidence and lift, stored and read back."""
     path = work_dir(spark, "association_rules")
@@ -122,6 +158,17 @@ SELECT x.product_id AS a, y.product_id AS b, COUNT(*) AS n_ab
 FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2
 """
 
+PAIR_COUNT_REFRESH_SQL = f"""
+WITH b AS ({ORDER_BASKETS_SQL}),
+o AS (SELECT DISTINCT order_id, product_id FROM b WHERE dt BETWEEN DATE '2026-04-24' AND DATE '2026-07-22'),
+n AS (SELECT DISTINCT order_id, product_id FROM b WHERE dt BETWEEN DATE '2026-05-01' AND DATE '2026-07-29')
+SELECT a, b, CAST(SUM(1 - late) AS BIGINT) AS n_before, CAST(SUM(late) AS BIGINT) AS n_after FROM (
+  SELECT x.product_id AS a, y.product_id AS b, 0 AS late FROM o x JOIN o y ON x.order_id = y.order_id AND x.product_id < y.product_id
+  UNION ALL
+  SELECT x.product_id, y.product_id, 1 FROM n x JOIN n y ON x.order_id = y.order_id AND x.product_id < y.product_id)
+GROUP BY a, b
+"""
+
 _PAIRS = f"""SELECT p.a, p.b, CAST(p.n_ab AS DOUBLE) AS n_ab, CAST(fa.n AS DOUBLE) AS n,
   CAST(fa.n_a AS DOUBLE) AS n_a, CAST(fb.n_a AS DOUBLE) AS n_b
 FROM ({PAIR_COUNTS_SQL}) p JOIN ({ITEM_FREQUENCIES_SQL}) fa ON fa.product_id = p.a

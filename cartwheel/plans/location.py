@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import trajectory as H
+from cartwheel.operators.places import dwell_places
 from cartwheel.session import work_dir
 from cartwheel.sources.tables import Tables
 
@@ -61,6 +62,11 @@ def run_stay_point_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stay_point_mining(spark, tables_dir, work_dir(spark, "stay_points"))
 
 
+def run_dwell_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where at least three handsets dwell, whatever their shape or size."""
+    return dwell_places(hops(Tables(spark, tables_dir)))
+
+
 # --- DuckDB statements of the same results, over the tables as views ----------
 
 TOWER_LOCATIONS_SQL = r"""

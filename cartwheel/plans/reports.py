@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators import reach
 from cartwheel.operators import reports as R
 from cartwheel.operators.behaviour import scored_interactions
-from cartwheel.plans.behaviour import SCORED_INTERACTIONS_SQL
+from cartwheel.plans.behaviour import SCORED_INTERACTIONS_SQL, TYPED_GOODS_SQL
 from cartwheel.plans.defaults import AS_OF, BASKET_START, POPULARITY_START, REPORT_END, REPORT_START
 from cartwheel.session import work_dir
 from cartwheel.sources.store import clustered_by_day
@@ -51,6 +51,18 @@ def run_product_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reach.product_reach(spark.read.parquet(path), [(start, AS_OF) for start in starts])
 
 
+def run_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales value of the whole log per month, platform type and business line, with subtotals."""
+    t = Tables(spark, tables_dir)
+    return R.revenue_report(t.actions, t.order_lines, t.goods, t.products, t.platforms)
+
+
+def run_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products whose visitors are largely the same, over the whole log."""
+    t = Tables(spark, tables_dir)
+    return reach.audience_overlap(scored_interactions(t.actions, t.order_lines, t.goods))
+
+
 # --- DuckDB statements of the same results, over the tables as views ----------
 
 def product_popularity_sql(start: str, end: str) -> str:
@@ -95,3 +107,26 @@ SELECT COALESCE(v_pt, s_pt) AS platform_type, COALESCE(v_ty, s_ty) AS product_ty
        COALESCE(views, 0) AS views, COALESCE(sales, 0) AS sales
 FROM v FULL OUTER JOIN s ON v_pt = s_pt AND v_ty = s_ty
 """
+
+REVENUE_REPORT_SQL = f"""
+WITH orders AS (
+  SELECT item_id, date_trunc('month', ts)::DATE AS month, platform_id FROM actions WHERE action_type = 0
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY ts, action_id) = 1),
+sold AS (
+  SELECT o.item_id, o.month, pl.platform_type, p.business, l.quantity, l.quantity * g.price AS value
+  FROM (SELECT DISTINCT line_id, order_id, goods_id, quantity FROM order_lines) l JOIN orders o ON o.item_id = l.order_id
+  JOIN ({TYPED_GOODS_SQL}) g ON g.goods_id = l.goods_id LEFT JOIN products p ON p.product_id = g.product_id
+  LEFT JOIN platforms pl ON pl.platform_id = o.platform_id)
+SELECT CAST(3 - bit_count(GROUPING(month, platform_type, business)) AS INT) AS level, month, platform_type, business,
+  COUNT(DISTINCT item_id) AS n_orders, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units, COALESCE(SUM(value), 0) AS revenue
+FROM sold GROUP BY ROLLUP (month, platform_type, business)
+"""
+
+AUDIENCE_OVERLAP_SQL = f"""
+WITH t AS (SELECT DISTINCT user_id, product_id FROM ({SCORED_INTERACTIONS_SQL}) si),
+n AS (SELECT product_id, COUNT(*) AS n FROM t GROUP BY product_id),
+p AS (SELECT x.product_id AS a, y.product_id AS b, COUNT(*) AS n_both
+      FROM t x JOIN t y ON x.user_id = y.user_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT a, b, na.n AS n_a, nb.n AS n_b, n_both FROM p JOIN n na ON na.product_id = a JOIN n nb ON nb.product_id = b
+WHERE n_both >= 10 AND 50 * n_both >= na.n + nb.n - n_both
+"""
