@@ -14,7 +14,7 @@ are ordinary.
 
 Positions count code points, ends are exclusive.  A null text counts as empty
 and has no spans.  Repeated rows are scanned one by one; extra columns pass
-through :func:`scan_texts` unless they carry the name ``spans``.
+through :func:`scan_texts` unless they carry the name ``spans`` or ``_scanned``.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ HEXADECIMAL = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{%d,}"
 #: What a token's signs stand between, and a sign.
 PART, SIGN = r"[A-Za-z0-9]+", r"[+/_=-]"
+#: At least 2,000 characters, up to a place that no secret crosses: behind a sign that none holds, or a blank away from ":" and "=".
+PART_OF_TEXT = r"""(?s).{2000,}?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<=[^:=\x20])\x20(?=[^:=\x20]))|.+"""
 PIECE = "struct<start:int,end:int,value:string>"
 SHORTEST_TOKEN, SHORTEST_SAMPLE = 18, 8
 CODES = 128
@@ -218,10 +220,41 @@ def learn_randomness(tokens: DataFrame, threshold: float = REPORT_FROM) -> Rando
     return RandomnessModel(",".join(f"{x:.4f}" for x in ratios), threshold)
 
 
-def scan_texts(df: DataFrame, model: RandomnessModel, text_col: str = "text") -> DataFrame:
-    """Add ``spans``, all spans with ``start``, ``kind`` (its place in :data:`KINDS`) and ``end``, sorted."""
-    known = df.withColumn("spans", pattern_spans(F.col(text_col)))
-    return known.withColumn("spans", F.array_sort(F.concat("spans", random_spans(F.col(text_col), F.col("spans"), model))))
+def _secrets_of(part: Column, model: RandomnessModel) -> Column:
+    """All spans of one part of a text, by start and kind."""
+    return _bound(pattern_spans(part), lambda known: F.array_sort(F.concat(known, random_spans(part, known, model))))
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def scan_texts(df: DataFrame, model: RandomnessModel, text_col: str = "text", clean_col: str | None = None) -> DataFrame:
+    """Add ``spans``, all spans with ``start``, ``kind`` (its place in :data:`KINDS`) and ``end``, sorted.
+
+    ``clean_col`` names a column for the text with its secrets replaced, as :func:`redact`
+    gives it; it may be the text's own column.  Texts are scanned in parts that no secret
+    crosses, so the time grows with a text's length and not with its square.
+    """
+    def scan(part: Column) -> Column:
+        return _bound(_secrets_of(part, model), lambda spans: F.struct(
+            F.length(part).alias("size"), spans.alias("spans"),
+            *([redact(part, spans).alias("clean")] if clean_col else [])))
+
+    def joined(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.array(F.lit(0)), lambda at, part: F.array_append(at, F.element_at(at, -1) + part["size"]))
+        moved = lambda part, at: F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + at).alias("start"), s["kind"].alias("kind"), (s["end"] + at).alias("end")))
+        spans = F.flatten(F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), moved))
+        return F.struct(spans.alias("spans"), *([F.array_join(parts["clean"], "").alias("clean")] if clean_col else []))
+
+    parts = F.transform(_matches(F.coalesce(text_col, F.lit("")), PART_OF_TEXT), scan)
+    scanned = df.withColumn("_scanned", _bound(parts, joined))
+    added = {"spans": F.col("_scanned.spans")}
+    if clean_col:
+        added[clean_col] = F.when(F.col(text_col).isNotNull(), F.col("_scanned.clean"))
+    return scanned.withColumns(added).drop("_scanned")
 
 
 def listed(spans: Column) -> Column:

@@ -41,8 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def blot_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark and ``n_chars`` brought up to date."""
-    scanned = secrets.scan_texts(docs, secrets.learn_randomness(secrets.labelled_tokens(docs)))
-    clean = scanned.withColumn("text", secrets.redact(F.col("text"), F.col("spans")))
+    clean = secrets.scan_texts(docs, secrets.learn_randomness(secrets.labelled_tokens(docs)), clean_col="text")
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
                                  .cast(docs.schema["n_chars"].dataType))

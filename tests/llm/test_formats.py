@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -180,6 +181,28 @@ def test_secrets_joined_to_names_and_paths(spark):
     assert got[len(texts)] == ordinary
 
 
+def test_secrets_of_long_texts(spark):
+    # All credentials here are made up.
+    rng = random.Random(5)
+    bits = ["password = 'abc123'", "token :  abcdef12", "api_key=", " ", "  ", ": ", "=", "é\U0001f511", "\n", "words and more", "AKIA" + "B7" * 9,
+            "0f" * 13, "com/services/incoming/", "qX7vR2mK9pLw4TzB8nYc3HdJ", "secret", '"', ", "]
+    texts = ["".join(rng.choice(bits) + rng.choice(["", " "]) for _ in range(900)) for _ in range(4)] + ["x=" * 1500 + " secret=abcdefg"]
+    model = secrets.learn_randomness(secrets.labelled_tokens(documents(spark, texts)))
+    whole = documents(spark, texts).withColumn("known", secrets.pattern_spans(F.col("text")))
+    whole = whole.withColumn("want", F.array_sort(F.concat("known", secrets.random_spans(F.col("text"), F.col("known"), model))))
+    got = secrets.scan_texts(whole, model, clean_col="clean").withColumn("want_clean", secrets.redact(F.col("text"), F.col("want"))).collect()
+    assert all(r["spans"] == r["want"] and r["clean"] == r["want_clean"] for r in got) and sum(len(r["spans"]) for r in got) > 500
+
+    def seconds(size):
+        text = documents(spark, ["password=abcdef1 some_identifier_of_a_program " * size])
+        started = time.monotonic()
+        assert secrets.scan_texts(text, model, clean_col="text").select(F.size("spans"), "text").first()[0] >= size
+        return time.monotonic() - started
+
+    seconds(100)
+    assert seconds(12_000) < 5 * seconds(3_000)
+
+
 # --- archives -----------------------------------------------------------------
 
 def arc(version, pages):
