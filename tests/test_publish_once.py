@@ -2,7 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cartwheel.operators.catalog import served_list_audit
+from cartwheel.sources.serving import ServingTable
+
+
+def test_first_publish_computes_its_rows_once(spark, scratch_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(50).select(F.col("id").cast("string").alias("id"), F.lit("x").alias("goods_code"), F.lit(1.0).alias("score"),
+                                  F.lit(1).cast("long").alias("create_time"))
+    out = ServingTable(spark, f"{scratch_dir}/once").publish(rows.mapInArrow(seen, rows.schema), 1)
+    assert out.count() == 50 and computed.value == 50
 
 
 def test_lists_are_not_moved_to_be_audited(spark, scratch_dir):
