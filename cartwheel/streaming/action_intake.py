@@ -19,6 +19,8 @@ from cartwheel.session import work_dir
 from cartwheel.sources.tables import read_table, table_path
 
 ACTION_COLUMNS = ("action_id", "user_id", "action_type", "item_id", "platform_id", "ts", "dt")
+#: Tasks that share a day of a batch; each writes one file of it.
+TASKS_PER_DAY = 8
 
 
 def with_reason(actions: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def take_in(spark: SparkSession, source: str, root: str, checkpoint: str, schema
     no_rows(spark, schema).write.mode("append").partitionBy("batch", "usable", "dt").parquet(root)
 
     def store(batch: DataFrame, number: int) -> None:
-        (with_reason(batch).withColumn("usable", F.col("reason").isNull())
+        # The search for copies deals rows by id, so every task has rows of every day and would write a file for each.
+        share = F.pmod(F.xxhash64("action_id"), F.lit(TASKS_PER_DAY))
+        (with_reason(batch).withColumn("usable", F.col("reason").isNull()).repartition("dt", share)
          .write.mode("overwrite").partitionBy("usable", "dt").parquet(f"{root}/batch={number}"))
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)

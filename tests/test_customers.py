@@ -86,3 +86,21 @@ def test_intake_of_copies_under_another_day_and_of_rows_without_one(spark, scrat
         action_intake.take_in(spark, source, f"{root}/actions", f"{root}/checkpoint", frame.schema)
     got = sorted((r["action_id"], r["dt"]) for r in action_intake.read_intake(spark, f"{root}/actions", frame.schema).collect())
     assert got == [("a1", day), ("a2", day), ("a3", None), ("a4", None)]
+
+
+def test_intake_stores_a_day_in_few_files(spark, scratch_dir):
+    # Made-up actions of one day, searched for copies in more tasks than may write that day.
+    day, at = dt.date(2026, 7, 1), dt.datetime(2026, 7, 1, 12)
+    schema = "action_id string, user_id string, action_type int, item_id string, platform_id string, ts timestamp, dt date"
+    frame = spark.createDataFrame([(f"a{n}", "u", 1, "g1", "p", at, day) for n in range(500)], schema)
+    source, root = f"{scratch_dir}/files-source", f"{scratch_dir}/files-intake"
+    frame.coalesce(1).write.parquet(source)
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "38")
+    try:
+        action_intake.take_in(spark, source, f"{root}/actions", f"{root}/checkpoint", frame.schema)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    stored = action_intake.read_intake(spark, f"{root}/actions", frame.schema)
+    assert stored.count() == 500
+    assert len(stored.inputFiles()) <= action_intake.TASKS_PER_DAY
