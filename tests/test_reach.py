@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+import re
+from itertools import combinations
 
 import pytest
 
-from cartwheel.operators.reach import product_reach, reach_summaries
+from cartwheel.operators.reach import audience_overlap, product_reach, reach_summaries
 from cartwheel.plans import reports
 from cartwheel.plans.behaviour import SCORED_INTERACTIONS_SQL
 from tests.conftest import data_root
@@ -35,3 +38,23 @@ def test_users_of_several_days_count_once(spark):
     found = {r["product_id"]: r["n_users"] for r in product_reach(summaries, [(day, day + dt.timedelta(2))]).collect()}
     assert abs(found["p"] - 40_000) < 2_000 and found["q"] == 1
     assert summaries.selectExpr("max(length(users))").first()[0] < 5_000
+
+
+def test_overlap_is_counted_without_moving_pairs(spark):
+    # Made-up visits, some repeated, some without a user; one user touches everything.
+    draw = random.Random(1)
+    rows = [(f"u{draw.randrange(60)}", f"p{int(draw.random() ** 2 * 40)}") for _ in range(1500)]
+    rows += [("all", f"p{n}") for n in range(40)] + [(None, "p1"), (None, "p2"), ("", "p1"), ("", "p2")]
+    found = audience_overlap(spark.createDataFrame(rows, "user_id string, product_id string"), 4, 30)
+    audience = {}
+    for user, product in set(rows):
+        audience.setdefault(product, []).append(user)
+    want = []
+    for a, b in combinations(sorted(audience), 2):
+        n_a, n_b, both = len(audience[a]), len(audience[b]), len({*audience[a]} & {*audience[b]} - {None})
+        if both >= 4 and 100 * both >= 30 * (n_a + n_b - both):
+            want.append((a, b, n_a, n_b, both))
+    assert want and sorted(map(tuple, found.collect())) == want
+    # No exchange deals rows by both products of a pair.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\([axy]#\d+L?, [bxy]#", plan)
