@@ -127,3 +127,19 @@ def test_list_laws_with_trained_model(spark):
     audit = nightly.run_served_list_audit(spark, tables("odd")).collect()
     blocked = {r[0] for r in con.sql("SELECT goods_code FROM goods WHERE trim(is_test) = '1' OR trim(is_gift) = '1'").fetchall()}
     assert all(r["goods_code"] in blocked for r in audit)
+
+
+def test_grid_search_indexes_ratings_once(spark, monkeypatch):
+    # Made-up ratings; settings that train at the same time must give what each gives alone.
+    rows = [(u, p, float(1 + (u * p) % 5)) for u in range(40) for p in range(30) if (u + p) % 3]
+    parts = E.rating_split(spark.createDataFrame(rows, "user_id long, product_id long, score double"))
+    indexed, index_ratings = [], E._index_ratings
+    monkeypatch.setattr(E, "_index_ratings", lambda *args: indexed.append(1) or index_ratings(*args))
+    grid = [(4, 0.1, 2), (2, 1.0, 3), (4, 0.1, 4)]
+    table = E.als_grid_search(spark, parts, grid)[0].collect()
+    assert len(indexed) == 1
+    assert [(r["rank"], r["reg"], r["iterations"]) for r in table] == grid
+    train, validation = (parts.where(f"split = '{name}'") for name in ("train", "validation"))
+    for row, (rank, reg, iterations) in zip(table, grid):
+        alone = E.als_train(train, rank, iterations, reg, maps=E.index_ids(parts))
+        assert row["validation_rmse"] == pytest.approx(E.rating_rmse(alone.predict(validation), validation).first()["rmse"], rel=1e-3)
