@@ -13,12 +13,27 @@ from cartwheel.operators.behaviour import CLICK_TYPE, PURCHASE_TYPE
 from cartwheel.operators.customers import CART_TYPE, first_orders
 from cartwheel.session import stored_once
 
+# Orders or order lines that one task joins.
+ORDERS_PER_TASK = 100_000
+
+
+def ordered_goods(actions: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """``user_id, ts, goods_id`` of every order's lines; an order logged more than once counts at its first time.
+
+    The number of tasks follows the number of orders, so a longer log takes more
+    tasks and not more memory in each.
+    """
+    logged = actions.where((F.col("action_type") == PURCHASE_TYPE) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    tasks = max(1, -(-max(logged.count(), order_lines.count()) // ORDERS_PER_TASK))
+    lines = order_lines.select("order_id", "goods_id").repartition(tasks, "order_id")
+    return (first_orders(logged.repartition(tasks, "item_id")).where("ts IS NOT NULL")
+            .join(lines, "order_id").select("user_id", "ts", "goods_id"))
+
 
 def purchase_days(actions: DataFrame, order_lines: DataFrame, goods: DataFrame) -> DataFrame:
     """Distinct ``user_id, product_id, day`` of all purchases; an order logged more than once counts on its first day."""
     return (
-        first_orders(actions).where("ts IS NOT NULL")
-        .join(order_lines.select("order_id", "goods_id"), "order_id")
+        ordered_goods(actions, order_lines)
         .join(goods.select("goods_id", "product_id"), "goods_id")
         # The UTC date, whatever the session's time zone.
         .select("user_id", "product_id", F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86_400).cast("int")).alias("day")).distinct()

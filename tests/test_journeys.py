@@ -8,7 +8,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwheel.operators import journeys
 from cartwheel.operators.customers import purchase_attribution
 from cartwheel.operators.journeys import ordered_funnel, purchase_days, purchase_sequences
 from cartwheel.sources.tables import Tables
@@ -97,3 +99,18 @@ def test_purchase_days_are_utc_dates(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert days == {dt.datetime.fromtimestamp(1_780_000_000, dt.timezone.utc).date()}
+
+
+def test_a_longer_log_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(journeys, "ORDERS_PER_TASK", 100)
+    # Made-up orders: each is logged twice, and some purchases name no order.
+    actions = spark.range(2400).selectExpr(
+        "string(id) AS action_id", "string(id % 50) AS user_id", "0 AS action_type", "IF(id < 2000, string(id % 1000), NULL) AS item_id",
+        "'p' AS platform_id", "timestamp_seconds(1780000000 + 86400 * (id DIV 1000)) AS ts")
+    lines = spark.range(1000).selectExpr("string(id) AS order_id", "string(id % 20) AS goods_id")
+    goods = spark.range(20).selectExpr("string(id) AS goods_id", "string(id % 10) AS product_id")
+    joined = journeys.ordered_goods(actions, lines).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in joined) == 1000 and len(joined) > 12 and max(n for _, n in joined) <= 100
+    found = purchase_days(actions, lines, goods).collect()
+    day = dt.datetime.fromtimestamp(1_780_000_000, dt.timezone.utc).date()
+    assert sorted(map(tuple, found)) == sorted({(str(i % 50), str(i % 10), day) for i in range(1000)})
